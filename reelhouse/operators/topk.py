@@ -82,37 +82,53 @@ def _score_block(payload: Sequence[str]):
     return score
 
 
-def blocked_cosine_topk(queries: DataFrame, items: DataFrame, payload: Sequence[str] = (),
-                        max_block_queries: int = 1024, max_block_items: int = 16384) -> DataFrame:
-    """Per query, its ``k`` most cosine-similar items among the items of the cells it probes.
+def block_grid(queries: DataFrame, items: DataFrame, max_block_queries: int,
+               max_block_items: int) -> tuple[DataFrame, DataFrame]:
+    """Assign queries (``qid``, ``cell``) and items (``id``, ``cell``) to bounded blocks.
 
-    queries: qid bigint, cell int, qvec array<float>, k int, exclude string (an
-    item tconst never returned for that query; may be null).
-    items: id bigint, tconst string, cell int, vec array<float>, plus ``payload``
-    columns carried to the output.
-    Returns qid, rank, id, tconst, similarity and the payload; scores are
-    computed in double precision, zero-norm vectors give no score, and ties
-    are broken by tconst then id.
+    Returns both sides with ``cell``, ``qsub`` and ``isub`` keys, replicated so
+    that grouping both by the three keys pairs every query with every item of
+    its cell exactly once.
     """
     item_sizes = items.groupBy("cell").agg(F.count(F.lit(1)).alias("_ni"))
     query_sizes = queries.groupBy("cell").agg(F.count(F.lit(1)).alias("_nq"))
-    # One row per cell: a few hundred rows at most, so it is broadcast.
-    blocks = item_sizes.join(query_sizes, "cell", "inner").select(
+    # One row per cell (a parameter, a few hundred at most), so it is broadcast.
+    blocks = F.broadcast(item_sizes.join(query_sizes, "cell", "inner").select(
         "cell",
         F.greatest(F.lit(1), F.ceil(F.col("_ni") / max_block_items)).cast("int").alias("n_isub"),
-        F.greatest(F.lit(1), F.ceil(F.col("_nq") / max_block_queries)).cast("int").alias("n_qsub"))
-    blocks = F.broadcast(blocks)
-
+        F.greatest(F.lit(1), F.ceil(F.col("_nq") / max_block_queries)).cast("int").alias("n_qsub")))
+    # Every column is re-aliased so the two sides never share attribute ids, even
+    # when queries and items come from the same table (all-pairs search).
     item_rows = items.join(blocks, "cell", "inner").select(
-        "cell",
+        F.col("cell").alias("cell"),
         F.pmod(F.xxhash64("id"), F.col("n_isub")).cast("int").alias("isub"),
         F.explode(F.sequence(F.lit(0), F.col("n_qsub") - 1)).alias("qsub"),
-        "id", "tconst", "vec", *payload)
+        *[F.col(c).alias(c) for c in items.columns if c != "cell"])
     query_rows = queries.join(blocks, "cell", "inner").select(
-        "cell",
+        F.col("cell").alias("cell"),
         F.pmod(F.xxhash64("qid"), F.col("n_qsub")).cast("int").alias("qsub"),
         F.explode(F.sequence(F.lit(0), F.col("n_isub") - 1)).alias("isub"),
-        "qid", "qvec", F.col("k").cast("int").alias("k"), F.col("exclude").cast("string").alias("exclude"))
+        *[F.col(c).alias(c) for c in queries.columns if c != "cell"])
+    return query_rows, item_rows
+
+
+def blocked_cosine_topk(queries: DataFrame, items: DataFrame, payload: Sequence[str] = (),
+                        max_block_queries: int = 1024, max_block_items: int = 16384) -> DataFrame:
+    """Per query, its ``k`` most cosine-similar items among the items of the cells it probes.
+
+    queries: qid bigint, cell int, qvec array<float>, k int, exclude string (an
+    item tconst never returned for that query; may be null).
+    items: id bigint, tconst string, cell int, vec array<float>, plus ``payload``
+    columns carried to the output.
+    Returns qid, rank, id, tconst, similarity and the payload; scores are
+    computed in double precision, zero-norm vectors give no score, and ties
+    are broken by tconst then id.
+    """
+    query_rows, item_rows = block_grid(
+        queries.select("qid", "cell", "qvec", F.col("k").cast("int").alias("k"),
+                       F.col("exclude").cast("string").alias("exclude")),
+        items.select("id", "tconst", "cell", "vec", *payload),
+        max_block_queries, max_block_items)
 
     payload_fields = [items.schema[c] for c in payload]
     schema = T.StructType([
