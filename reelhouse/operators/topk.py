@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_K = 50
+# Largest query set shipped whole to every task for exact search: 20,000
+# vectors of a few hundred floats is a few tens of megabytes.  Larger sets
+# use the block grid, which has no size limit.
+BROADCAST_QUERY_LIMIT = 20000
 # Scores are ordered after rounding to this many decimals, so mathematically
 # equal scores computed in different summation orders tie exactly and fall
 # back to the key order.
@@ -83,28 +87,39 @@ def _score_block(payload: Sequence[str]):
 
 
 def block_grid(queries: DataFrame, items: DataFrame, max_block_queries: int,
-               max_block_items: int) -> tuple[DataFrame, DataFrame]:
+               max_block_items: int, single_cell: bool = False) -> tuple[DataFrame, DataFrame]:
     """Assign queries (``qid``, ``cell``) and items (``id``, ``cell``) to bounded blocks.
 
     Returns both sides with ``cell``, ``qsub`` and ``isub`` keys, replicated so
     that grouping both by the three keys pairs every query with every item of
-    its cell exactly once.
+    its cell exactly once.  With ``single_cell`` (exact search) the block
+    counts are two scalar subqueries; otherwise they come from a per-cell size
+    table, which has one row per cell and is broadcast.
     """
-    item_sizes = items.groupBy("cell").agg(F.count(F.lit(1)).alias("_ni"))
-    query_sizes = queries.groupBy("cell").agg(F.count(F.lit(1)).alias("_nq"))
-    # One row per cell (a parameter, a few hundred at most), so it is broadcast.
-    blocks = F.broadcast(item_sizes.join(query_sizes, "cell", "inner").select(
-        "cell",
-        F.greatest(F.lit(1), F.ceil(F.col("_ni") / max_block_items)).cast("int").alias("n_isub"),
-        F.greatest(F.lit(1), F.ceil(F.col("_nq") / max_block_queries)).cast("int").alias("n_qsub")))
+    if single_cell:
+        n_isub = items.select(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / max_block_items))
+                              .cast("int")).scalar()
+        n_qsub = queries.select(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / max_block_queries))
+                                .cast("int")).scalar()
+        items_b = items.withColumn("n_isub", n_isub).withColumn("n_qsub", n_qsub)
+        queries_b = queries.withColumn("n_isub", n_isub).withColumn("n_qsub", n_qsub)
+    else:
+        item_sizes = items.groupBy("cell").agg(F.count(F.lit(1)).alias("_ni"))
+        query_sizes = queries.groupBy("cell").agg(F.count(F.lit(1)).alias("_nq"))
+        blocks = F.broadcast(item_sizes.join(query_sizes, "cell", "inner").select(
+            "cell",
+            F.greatest(F.lit(1), F.ceil(F.col("_ni") / max_block_items)).cast("int").alias("n_isub"),
+            F.greatest(F.lit(1), F.ceil(F.col("_nq") / max_block_queries)).cast("int").alias("n_qsub")))
+        items_b = items.join(blocks, "cell", "inner")
+        queries_b = queries.join(blocks, "cell", "inner")
     # Every column is re-aliased so the two sides never share attribute ids, even
     # when queries and items come from the same table (all-pairs search).
-    item_rows = items.join(blocks, "cell", "inner").select(
+    item_rows = items_b.select(
         F.col("cell").alias("cell"),
         F.pmod(F.xxhash64("id"), F.col("n_isub")).cast("int").alias("isub"),
         F.explode(F.sequence(F.lit(0), F.col("n_qsub") - 1)).alias("qsub"),
         *[F.col(c).alias(c) for c in items.columns if c != "cell"])
-    query_rows = queries.join(blocks, "cell", "inner").select(
+    query_rows = queries_b.select(
         F.col("cell").alias("cell"),
         F.pmod(F.xxhash64("qid"), F.col("n_qsub")).cast("int").alias("qsub"),
         F.explode(F.sequence(F.lit(0), F.col("n_isub") - 1)).alias("isub"),
@@ -112,8 +127,32 @@ def block_grid(queries: DataFrame, items: DataFrame, max_block_queries: int,
     return query_rows, item_rows
 
 
+def _score_partitions(bq, payload: Sequence[str]):
+    """Score item partitions against a broadcast query block; emit per-partition top-k."""
+    score = _score_block(payload)
+
+    def run(batches):
+        q = bq.value
+        for it in batches:
+            if len(it):
+                yield score(None, q, it)
+    return run
+
+
+def _broadcast_topk(queries: DataFrame, items: DataFrame, payload: Sequence[str],
+                    schema: T.StructType) -> DataFrame:
+    spark = queries.sparkSession
+    rows = queries.select("qid", "qvec", F.col("k").cast("int").alias("k"),
+                          F.col("exclude").cast("string").alias("exclude")).toPandas()
+    bq = spark.sparkContext.broadcast(rows)
+    return items.select("id", "tconst", "vec", *payload).mapInPandas(
+        _score_partitions(bq, payload), schema)
+
+
 def blocked_cosine_topk(queries: DataFrame, items: DataFrame, payload: Sequence[str] = (),
-                        max_block_queries: int = 1024, max_block_items: int = 16384) -> DataFrame:
+                        max_block_queries: int = 1024, max_block_items: int = 16384,
+                        single_cell: bool = False,
+                        broadcast_limit: int = BROADCAST_QUERY_LIMIT) -> DataFrame:
     """Per query, its ``k`` most cosine-similar items among the items of the cells it probes.
 
     queries: qid bigint, cell int, qvec array<float>, k int, exclude string (an
@@ -123,13 +162,12 @@ def blocked_cosine_topk(queries: DataFrame, items: DataFrame, payload: Sequence[
     Returns qid, rank, id, tconst, similarity and the payload; scores are
     computed in double precision, zero-norm vectors give no score, and ties
     are broken by tconst then id.
-    """
-    query_rows, item_rows = block_grid(
-        queries.select("qid", "cell", "qvec", F.col("k").cast("int").alias("k"),
-                       F.col("exclude").cast("string").alias("exclude")),
-        items.select("id", "tconst", "cell", "vec", *payload),
-        max_block_queries, max_block_items)
 
+    For exact search (``single_cell``) a query set of at most
+    ``broadcast_limit`` rows, counted first, is broadcast and item partitions
+    are scored where they lie, so the item side never shuffles; a larger
+    set, or approximate search, goes through the block grid.
+    """
     payload_fields = [items.schema[c] for c in payload]
     schema = T.StructType([
         T.StructField("qid", T.LongType()), T.StructField("k", T.IntegerType()),
@@ -137,9 +175,17 @@ def blocked_cosine_topk(queries: DataFrame, items: DataFrame, payload: Sequence[
         T.StructField("tconst", T.StringType()), T.StructField("similarity", T.DoubleType()),
         T.StructField("score_key", T.DoubleType()),
         *[T.StructField(f.name, f.dataType, True) for f in payload_fields]])
-    keys = ["cell", "qsub", "isub"]
-    candidates = query_rows.groupBy(*keys).cogroup(item_rows.groupBy(*keys)).applyInPandas(
-        _score_block(list(payload)), schema)
+    if single_cell and broadcast_limit and queries.count() <= broadcast_limit:
+        candidates = _broadcast_topk(queries, items, list(payload), schema)
+    else:
+        query_rows, item_rows = block_grid(
+            queries.select("qid", "cell", "qvec", F.col("k").cast("int").alias("k"),
+                           F.col("exclude").cast("string").alias("exclude")),
+            items.select("id", "tconst", "cell", "vec", *payload),
+            max_block_queries, max_block_items, single_cell)
+        keys = ["cell", "qsub", "isub"]
+        candidates = query_rows.groupBy(*keys).cogroup(item_rows.groupBy(*keys)).applyInPandas(
+            _score_block(list(payload)), schema)
 
     w = Window.partitionBy("qid").orderBy(F.desc("score_key"), F.asc("tconst"), F.asc("id"))
     # The literal bound lets Spark cut each query's rows before the shuffle;

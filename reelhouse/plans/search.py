@@ -73,7 +73,10 @@ def text_queries(requests: DataFrame, spec: spec_io.FeatureSpec, encoder=None) -
 
 
 def ranked_results(queries: DataFrame, store: DataFrame, width: int) -> DataFrame:
-    hits = blocked_cosine_topk(queries, searchable_items(store, width), RESULT_PAYLOAD)
+    """Rank stored items for a query set; the query set is written once and read back."""
+    queries = workspace.materialize(queries, "query_vectors")
+    hits = blocked_cosine_topk(queries, searchable_items(store, width), RESULT_PAYLOAD,
+                               single_cell=True)
     return rq.result_rows(hits.withColumnRenamed("qid", "request_id")).select(*RESULT_COLUMNS)
 
 
@@ -218,7 +221,7 @@ def precompute_similar_all(spark: SparkSession, tables_dir: str, k: int = 10) ->
     items = searchable_items(store, STORED_WIDTH, ())
     queries = items.select(F.col("id").alias("qid"), "cell", F.col("vec").alias("qvec"),
                            F.lit(k).alias("k"), F.col("tconst").alias("exclude"))
-    hits = blocked_cosine_topk(queries, items).select(
+    hits = blocked_cosine_topk(queries, items, single_cell=True).select(
         F.col("qid").alias("id"), "rank", F.col("id").alias("neighbor_id"),
         F.col("tconst").alias("neighbor_tconst"), "similarity")
     return workspace.write_and_reload(hits, workspace.run_dir(spark, "precompute_similar_all"))

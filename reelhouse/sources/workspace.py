@@ -47,3 +47,13 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate table once under the shared folder and read it back.
+
+    Used where a plan reads the same derived table several times (a query
+    set used for sizing and for scoring), so it is computed once and the
+    lineage is cut for recovery.
+    """
+    return write_and_reload(df, run_dir(df.sparkSession, job) + "/intermediate")
