@@ -87,7 +87,7 @@ def recommend_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked_results(queries, store, STORED_WIDTH)
 
 
-_SCORED_SQL = r"""
+_SCORED_PART = r"""
 items AS (SELECT * FROM movie_store WHERE embedding IS NOT NULL AND len(embedding) = 73
           AND list_dot_product(embedding::DOUBLE[], embedding::DOUBLE[]) > 0),
 scored AS (
@@ -102,15 +102,15 @@ SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY round(si
 FROM scored QUALIFY rank <= k
 """
 
-_SIMILAR_QS_SQL = r"""
-seed AS (SELECT tconst, arg_min(embedding, id) AS q FROM movie_store GROUP BY tconst),
+_SIMILAR_QS_CTE = r"""
+seed AS (SELECT tconst, arg_min_null(embedding, id) AS q FROM movie_store GROUP BY tconst),
 sim_qs AS (SELECT r.request_id, r.seed_tconst, COALESCE(r.k, 10) AS k, s.q
            FROM rec_requests r JOIN seed s ON s.tconst = r.seed_tconst
            WHERE r.kind = 'similar' AND COALESCE(r.k, 10) BETWEEN 1 AND 50 AND s.q IS NOT NULL AND len(s.q) = 73)
 """
 
 # Reference SQL for similar-movie recommendations (exhaustive scoring).
-RECOMMEND_SIMILAR_SQL = "WITH " + _SIMILAR_QS_SQL + ", qs AS (SELECT * FROM sim_qs), " + _SCORED_SQL
+RECOMMEND_SIMILAR_SQL = "WITH " + _SIMILAR_QS_CTE + ", qs AS (SELECT * FROM sim_qs), " + _SCORED_PART
 
 
 def _spec(spark, tables_dir):
@@ -138,11 +138,11 @@ def _attr_qs_sql() -> str:
 
 
 # Reference SQL for attribute recommendations (query vectors as in the query-vector job).
-RECOMMEND_BY_ATTRIBUTES_SQL = "WITH " + _attr_qs_sql() + ", qs AS (SELECT * FROM attr_qs), " + _SCORED_SQL
+RECOMMEND_BY_ATTRIBUTES_SQL = "WITH " + _attr_qs_sql() + ", qs AS (SELECT * FROM attr_qs), " + _SCORED_PART
 
 # Reference SQL for the batch of similar-movie and attribute requests.
-RECOMMEND_BATCH_SQL = ("WITH " + _attr_qs_sql() + ", " + _SIMILAR_QS_SQL
-                       + ", qs AS (SELECT * FROM attr_qs UNION ALL SELECT * FROM sim_qs), " + _SCORED_SQL)
+RECOMMEND_BATCH_SQL = ("WITH " + _attr_qs_sql() + ", " + _SIMILAR_QS_CTE
+                       + ", qs AS (SELECT * FROM attr_qs UNION ALL SELECT * FROM sim_qs), " + _SCORED_PART)
 
 
 def recommend_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
