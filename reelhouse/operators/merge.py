@@ -38,6 +38,8 @@ def dense_index(df: DataFrame, order: str, partitions: int | None = None) -> Dat
     on how partitions fall, so reruns give the same numbers.
     """
     spark = df.sparkSession
+    from reelhouse.sources.workspace import ship_library
+    ship_library(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(parts, order).sortWithinPartitions(order)
               .withColumn("_part", F.spark_partition_id()))

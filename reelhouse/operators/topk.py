@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.sources.workspace import ship_library
+
 MAX_K = 50
 # Largest query set shipped whole to every task for exact search: 20,000
 # vectors of a few hundred floats is a few tens of megabytes.  Larger sets
@@ -35,11 +37,20 @@ BROADCAST_QUERY_LIMIT = 20000
 SCORE_DECIMALS = 12
 
 
+def empty_frame(columns: dict[str, str]) -> pd.DataFrame:
+    """An empty result with typed columns, so Arrow can convert it to the declared schema."""
+    return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in columns.items()})
+
+
+def _result_columns(payload: Sequence[str]) -> dict[str, str]:
+    return {"qid": "int64", "k": "int32", "id": "int64", "tconst": "object",
+            "similarity": "float64", "score_key": "float64", **{c: "object" for c in payload}}
+
+
 def _score_block(payload: Sequence[str]):
     def score(key, q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
-        cols = ["qid", "k", "id", "tconst", "similarity", "score_key", *payload]
         if q.empty or it.empty:
-            return pd.DataFrame({c: [] for c in cols})
+            return empty_frame(_result_columns(payload))
         qv = np.asarray(np.stack(q["qvec"].to_numpy()), dtype=np.float64)
         iv = np.asarray(np.stack(it["vec"].to_numpy()), dtype=np.float64)
         qn = np.sqrt((qv * qv).sum(axis=1))
@@ -70,7 +81,7 @@ def _score_block(payload: Sequence[str]):
             out_q.append(np.full(order.size, row))
             out_i.append(ok[order])
         if not out_q:
-            return pd.DataFrame({c: [] for c in cols})
+            return empty_frame(_result_columns(payload))
         qi, ii = np.concatenate(out_q), np.concatenate(out_i)
         out = pd.DataFrame({
             "qid": q["qid"].to_numpy()[qi],
@@ -142,6 +153,7 @@ def _score_partitions(bq, payload: Sequence[str]):
 def _broadcast_topk(queries: DataFrame, items: DataFrame, payload: Sequence[str],
                     schema: T.StructType) -> DataFrame:
     spark = queries.sparkSession
+    ship_library(spark)
     rows = queries.select("qid", "qvec", F.col("k").cast("int").alias("k"),
                           F.col("exclude").cast("string").alias("exclude")).toPandas()
     bq = spark.sparkContext.broadcast(rows)
@@ -168,6 +180,7 @@ def blocked_cosine_topk(queries: DataFrame, items: DataFrame, payload: Sequence[
     are scored where they lie, so the item side never shuffles; a larger
     set, or approximate search, goes through the block grid.
     """
+    ship_library(queries.sparkSession)
     payload_fields = [items.schema[c] for c in payload]
     schema = T.StructType([
         T.StructField("qid", T.LongType()), T.StructField("k", T.IntegerType()),

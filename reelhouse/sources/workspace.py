@@ -57,3 +57,34 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     lineage is cut for recovery.
     """
     return write_and_reload(df, run_dir(df.sparkSession, job) + "/intermediate")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs that run pandas functions in tasks pickle references to this
+    package's functions, so executors must be able to import it.  The
+    package is zipped once per SparkContext into the shared folder and added
+    with ``addPyFile``, which distributes it to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    target = f"{shared_root(spark)}/reelhouse/_lib/{uuid.uuid4().hex}"
+    os.makedirs(target, exist_ok=True)
+    archive = f"{target}/reelhouse.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
