@@ -41,4 +41,10 @@ def read_stream_table(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    # A single-file table: stream its folder, picking up only files of that name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
