@@ -11,7 +11,10 @@ from reelhouse.operators.merge import merge_into_store
 from reelhouse.sources import workspace
 from reelhouse.sources.tables import read_table
 
-EMPTY = F.array().cast("array<string>")
+
+
+def _empty():
+    return F.array().cast("array<string>")
 
 
 def credited_people(crew: DataFrame, principals: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ def titles_upserted(store: DataFrame, basics: DataFrame) -> DataFrame:
     New movies get a fresh id, empty people lists and no vector.
     """
     return merge_into_store(store, title_rows(basics), ("primary_title", "start_year", "genres"),
-                            new_row_defaults={"directors": EMPTY, "actors": EMPTY})
+                            new_row_defaults={"directors": _empty(), "actors": _empty()})
 
 
 def upsert_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +172,7 @@ def rebuilt_lists(movies: DataFrame, links: DataFrame, names: DataFrame) -> Data
         F.sort_array(F.collect_list(F.when(F.col("role") == "director", F.col("primaryName")))).alias("d"),
         F.sort_array(F.collect_list(F.when(F.col("role") == "actor", F.col("primaryName")))).alias("c"))
     return movies.join(lists, "tconst", "left").select(
-        "tconst", F.coalesce("d", EMPTY).alias("directors"), F.coalesce("c", EMPTY).alias("cast"))
+        "tconst", F.coalesce("d", _empty()).alias("directors"), F.coalesce("c", _empty()).alias("cast"))
 
 
 def denormalize_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
