@@ -25,6 +25,17 @@ CSV_OPTIONS = {
 
 CATALOG_CSV_COLUMNS = ("tconst", "primaryTitle", "startYear", "genres", "directors", "actors")
 
+# Read-side marker for a quoted empty field, so "" reads back as an empty
+# string while an unquoted empty field reads back as null.
+EMPTY_MARK = "\u0000empty\u0000"
+
+
+def _raw(spark: SparkSession, path: str) -> DataFrame:
+    raw = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
+           .option("emptyValue", EMPTY_MARK).csv(path))
+    return raw.select(*[F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                        for c in raw.columns])
+
 
 def catalog_text_rows(catalog: DataFrame, title: str = "primaryTitle",
                       year: str = "startYear") -> DataFrame:
@@ -42,7 +53,7 @@ def write_catalog_csv(rows: DataFrame, path: str) -> None:
 
 def read_catalog_text(spark: SparkSession, path: str) -> DataFrame:
     """The CSV as written: six text columns picked by header name, year as bigint."""
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = _raw(spark, path)
     return raw.select(
         "tconst", "primaryTitle", F.col("startYear").cast("bigint").alias("startYear"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("genres", "directors", "actors")])
@@ -50,7 +61,7 @@ def read_catalog_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """The CSV restored to typed catalog rows: list columns and an integer year (0 if unreadable)."""
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = _raw(spark, path)
     return raw.select(
         "tconst", "primaryTitle", parse_year(F.col("startYear")).alias("startYear"),
         *[split_pipe_list(F.col(c)).alias(c) for c in ("genres", "directors", "actors")])
