@@ -214,3 +214,16 @@ SELECT primaryName AS primary_name, list(DISTINCT nconst ORDER BY nconst) AS ids
 FROM name_basics WHERE primaryName IS NOT NULL AND primaryName NOT IN ('', '\N')
 GROUP BY primaryName HAVING count(DISTINCT nconst) >= 2
 """
+
+
+# Reference SQL for the reject summary (the catalog rows as in the build SQL).
+CATALOG_REJECT_SUMMARY_SQL = "WITH catalog AS (" + BUILD_CATALOG_SQL + r"""),
+t AS (SELECT DISTINCT ON (tconst) tconst, titleType, genres FROM title_basics),
+r AS (SELECT CASE WHEN titleType <> 'movie' THEN 'not_movie'
+                  WHEN genres IS NULL OR genres IN ('', '\N') THEN 'missing_genres'
+                  WHEN tconst IN (SELECT tconst FROM catalog) THEN 'kept' ELSE 'no_credits' END AS reason
+      FROM t)
+SELECT l.reason, COALESCE(c.titles, 0)::BIGINT AS titles
+FROM (VALUES ('not_movie'), ('missing_genres'), ('no_credits'), ('kept')) l(reason)
+LEFT JOIN (SELECT reason, count(*) AS titles FROM r GROUP BY reason) c USING (reason)
+"""

@@ -239,3 +239,74 @@ SELECT id, (row_number() OVER (PARTITION BY id ORDER BY round(similarity, 12) DE
        neighbor_id, neighbor_tconst, similarity
 FROM scored QUALIFY rank <= 10
 """
+
+
+def vector_distance_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Similar requests answered over the imported dump vectors: nearest titles by cosine distance.
+
+    The seed's vector and the candidates are the valid imported vectors
+    (latest dump row per title, bracketed, the stored width); the seed itself
+    is excluded.  Returns request_id, rank, tconst and distance (1 - cosine).
+    """
+    from reelhouse.plans.store_updates import imported_vectors
+    imported = workspace.materialize(
+        imported_vectors(read_table(spark, tables_dir, "vector_dump")).where(F.col("status") == "ok")
+        .select("tconst", "embedding"), "imported_vectors")
+    reqs = rq.of_kind(read_table(spark, tables_dir, "rec_requests"), "similar").select(
+        F.col("request_id").alias("qid"), "seed_tconst", rq.effective_limit(F.col("k")).alias("k")).where(
+        F.col("k").isNotNull())
+    queries = reqs.join(imported.select(F.col("tconst").alias("seed_tconst"), F.col("embedding").alias("qvec")),
+                        "seed_tconst").select("qid", F.lit(0).alias("cell"), "qvec", "k",
+                                              F.col("seed_tconst").alias("exclude"))
+    items = imported.select(F.xxhash64("tconst").alias("id"), "tconst", F.lit(0).alias("cell"),
+                            F.col("embedding").alias("vec"))
+    hits = blocked_cosine_topk(workspace.materialize(queries, "dump_queries"), items, single_cell=True)
+    return hits.select(F.col("qid").alias("request_id"), "rank", "tconst",
+                       (F.lit(1.0) - F.col("similarity")).alias("distance"))
+
+
+def answer_requests(spark: SparkSession, tables_dir: str, encoder=None) -> DataFrame:
+    """Every request of the log answered in one batch, one row per returned movie.
+
+    Text, attribute and similar-movie requests share one ranking pass; title
+    searches and detail lookups are answered beside them.  Columns:
+    request_id, kind, rank, id, tconst, title, year, genres, directors,
+    actors, similarity (null for searches and lookups).
+    """
+    spec = _spec(spark, tables_dir)
+    store = read_table(spark, tables_dir, "movie_store")
+    req = read_table(spark, tables_dir, "rec_requests")
+    queries = (similar_queries(req, store, spec.total_dim)
+               .unionByName(attribute_queries(req, spec, read_table(spark, tables_dir, "person_vectors")))
+               .unionByName(text_queries(req, spec, encoder)))
+    ranked = ranked_results(queries, store, spec.total_dim)
+    kinds = req.select("request_id", "kind")
+    searched = search_titles(spark, tables_dir).withColumn("similarity", F.lit(None).cast("double"))
+    details = movie_details(spark, tables_dir)
+    from pyspark.sql import Window
+    details = details.withColumn("rank", F.row_number().over(
+        Window.partitionBy("request_id").orderBy("id")).cast("int")).withColumn(
+        "similarity", F.lit(None).cast("double"))
+    answers = ranked.unionByName(searched).unionByName(details.select(*RESULT_COLUMNS))
+    return answers.join(kinds, "request_id").select(
+        "request_id", "kind", *[c for c in RESULT_COLUMNS if c != "request_id"])
+
+
+# Reference SQL for searching the imported dump vectors.
+VECTOR_DISTANCE_TOPK_SQL = r"""
+WITH imp AS (SELECT tconst, embedding FROM (""" + r"""
+  SELECT tconst, CASE WHEN ok THEN list_transform(string_split(trim(t)[2:-2], ','), lambda x: CAST(trim(x) AS FLOAT)) END AS embedding
+  FROM (SELECT tconst, t, COALESCE(regexp_matches(trim(t),
+          '^\[\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*(,\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*)*\]$'), false) AS ok
+        FROM (SELECT tconst, arg_max_null(embedding, seq) AS t FROM (SELECT DISTINCT ON (seq) * FROM vector_dump) GROUP BY tconst)))
+  WHERE embedding IS NOT NULL AND len(embedding) = 73),
+items AS (SELECT tconst, embedding::DOUBLE[] AS v FROM imp WHERE list_dot_product(embedding::DOUBLE[], embedding::DOUBLE[]) > 0),
+qs AS (SELECT r.request_id, r.seed_tconst, COALESCE(r.k, 10) AS k, i.v AS q FROM rec_requests r JOIN items i ON i.tconst = r.seed_tconst
+       WHERE r.kind = 'similar' AND COALESCE(r.k, 10) BETWEEN 1 AND 50),
+scored AS (SELECT qs.request_id, qs.k, i.tconst,
+                  list_dot_product(qs.q, i.v) / (sqrt(list_dot_product(qs.q, qs.q)) * sqrt(list_dot_product(i.v, i.v))) AS similarity
+           FROM qs JOIN items i ON i.tconst <> qs.seed_tconst)
+SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY round(similarity, 12) DESC, tconst))::INTEGER AS rank,
+       tconst, 1.0 - similarity AS distance
+FROM scored QUALIFY rank <= k
+"""
