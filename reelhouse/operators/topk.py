@@ -47,53 +47,62 @@ def _result_columns(payload: Sequence[str]) -> dict[str, str]:
             "similarity": "float64", "score_key": "float64", **{c: "object" for c in payload}}
 
 
+QUERY_CHUNK = 512
+
+
+def _score_chunk(q: pd.DataFrame, it: pd.DataFrame, iv: np.ndarray, inorm: np.ndarray,
+                 payload: Sequence[str]) -> pd.DataFrame | None:
+    qv = np.asarray(np.stack(q["qvec"].to_numpy()), dtype=np.float64)
+    qn = np.sqrt((qv * qv).sum(axis=1))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        sims = (qv @ iv.T) / qn[:, None] / inorm[None, :]
+    valid = (qn[:, None] > 0) & (inorm[None, :] > 0) & np.isfinite(sims)
+    tconst = it["tconst"].to_numpy(dtype=object)
+    if "exclude" in q.columns and q["exclude"].notna().any():
+        codes, _ = pd.factorize(pd.concat([it["tconst"], q["exclude"]], ignore_index=True))
+        item_codes, excl_codes = codes[: len(it)], codes[len(it):]
+        valid &= ~((excl_codes[:, None] >= 0) & (excl_codes[:, None] == item_codes[None, :]))
+    keys = np.where(valid, np.round(sims, SCORE_DECIMALS), -np.inf)
+    ks = q["k"].to_numpy()
+    kmax = int(ks.max())
+    if keys.shape[1] > kmax:
+        # Everything at least as good as each row's kmax-th best: a superset
+        # of its top k that keeps boundary ties for the key order.
+        threshold = -np.partition(-keys, kmax - 1, axis=1)[:, kmax - 1]
+        keep = valid & (keys >= threshold[:, None])
+    else:
+        keep = valid
+    qi, ii = np.nonzero(keep)
+    if qi.size == 0:
+        return None
+    out = pd.DataFrame({
+        "qid": q["qid"].to_numpy()[qi],
+        "k": ks[qi],
+        "id": it["id"].to_numpy()[ii],
+        "tconst": tconst[ii],
+        "similarity": sims[qi, ii],
+        "score_key": keys[qi, ii],
+    })
+    for c in payload:
+        out[c] = it[c].to_numpy()[ii]
+    return out
+
+
 def _score_block(payload: Sequence[str]):
+    """Score a block of queries against a block of items; keep each query's best rows.
+
+    Queries are taken ``QUERY_CHUNK`` at a time so the score matrix of a task
+    stays bounded whatever the block or batch size.
+    """
     def score(key, q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
         if q.empty or it.empty:
             return empty_frame(_result_columns(payload))
-        qv = np.asarray(np.stack(q["qvec"].to_numpy()), dtype=np.float64)
         iv = np.asarray(np.stack(it["vec"].to_numpy()), dtype=np.float64)
-        qn = np.sqrt((qv * qv).sum(axis=1))
         inorm = np.sqrt((iv * iv).sum(axis=1))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            sims = (qv @ iv.T) / qn[:, None] / inorm[None, :]
-        valid = (qn[:, None] > 0) & (inorm[None, :] > 0) & np.isfinite(sims)
-        tconst = it["tconst"].to_numpy(dtype=object)
-        if "exclude" in q.columns and q["exclude"].notna().any():
-            codes, uniques = pd.factorize(pd.concat([it["tconst"], q["exclude"]], ignore_index=True))
-            item_codes, excl_codes = codes[: len(it)], codes[len(it):]
-            valid &= ~((excl_codes[:, None] >= 0) & (excl_codes[:, None] == item_codes[None, :]))
-        keys = np.round(sims, SCORE_DECIMALS)
-        ids = it["id"].to_numpy()
-        ks = q["k"].to_numpy()
-        out_q, out_i = [], []
-        for row in range(len(q)):
-            ok = np.flatnonzero(valid[row])
-            if ok.size == 0:
-                continue
-            k = int(ks[row])
-            kv = keys[row, ok]
-            if ok.size > k:
-                kth = np.partition(-kv, k - 1)[k - 1]
-                sel = kv >= -kth
-                ok, kv = ok[sel], kv[sel]
-            order = np.lexsort((ids[ok], tconst[ok], -kv))[:k]
-            out_q.append(np.full(order.size, row))
-            out_i.append(ok[order])
-        if not out_q:
-            return empty_frame(_result_columns(payload))
-        qi, ii = np.concatenate(out_q), np.concatenate(out_i)
-        out = pd.DataFrame({
-            "qid": q["qid"].to_numpy()[qi],
-            "k": ks[qi],
-            "id": ids[ii],
-            "tconst": tconst[ii],
-            "similarity": sims[qi, ii],
-            "score_key": keys[qi, ii],
-        })
-        for c in payload:
-            out[c] = it[c].to_numpy()[ii]
-        return out
+        parts = [_score_chunk(q.iloc[i:i + QUERY_CHUNK], it, iv, inorm, payload)
+                 for i in range(0, len(q), QUERY_CHUNK)]
+        parts = [p for p in parts if p is not None]
+        return pd.concat(parts, ignore_index=True) if parts else empty_frame(_result_columns(payload))
     return score
 
 
@@ -157,8 +166,12 @@ def _broadcast_topk(queries: DataFrame, items: DataFrame, payload: Sequence[str]
     rows = queries.select("qid", "qvec", F.col("k").cast("int").alias("k"),
                           F.col("exclude").cast("string").alias("exclude")).toPandas()
     bq = spark.sparkContext.broadcast(rows)
-    return items.select("id", "tconst", "vec", *payload).mapInPandas(
-        _score_partitions(bq, payload), schema)
+    scored = items.select("id", "tconst", "vec", *payload)
+    cores = spark.sparkContext.defaultParallelism
+    if scored.rdd.getNumPartitions() < cores:
+        # A small store read as one or two splits would leave cores idle.
+        scored = scored.repartition(cores)
+    return scored.mapInPandas(_score_partitions(bq, payload), schema)
 
 
 def blocked_cosine_topk(queries: DataFrame, items: DataFrame, payload: Sequence[str] = (),
