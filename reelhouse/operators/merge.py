@@ -90,10 +90,22 @@ def merge_into_store(store: DataFrame, incoming: DataFrame, updates: Sequence[st
 
     merged = joined.select(*[value(c).alias(c) if c != "id" else F.col("id")
                              for c in STORE_COLUMNS], stored.alias("_stored"))
-    kept = merged.where("_stored").drop("_stored")
+    return with_fresh_ids(merged, store)
+
+
+def with_fresh_ids(merged: DataFrame, store: DataFrame) -> DataFrame:
+    """Rows flagged ``_stored`` keep their id; the others get fresh ids in tconst order.
+
+    The merged rows are written once, so the join behind them runs once for
+    both the kept and the new rows.
+    """
+    from reelhouse.sources.workspace import materialize
+    merged = materialize(merged, "merged_rows")
+    columns = [c for c in merged.columns if c != "_stored"]
+    kept = merged.where("_stored").select(*columns)
     fresh = merged.where(~F.col("_stored")).drop("_stored", "id")
     max_id = store.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = dense_index(fresh, "tconst")
     fresh_rows = numbered.select((max_id + 1 + F.col("_index")).alias("id"),
-                                 *[c for c in STORE_COLUMNS if c != "id"])
-    return kept.select(*STORE_COLUMNS).unionByName(fresh_rows.select(*STORE_COLUMNS))
+                                 *[c for c in columns if c != "id"])
+    return kept.unionByName(fresh_rows.select(*columns))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import feed as fd
-from reelhouse.operators.merge import STORE_COLUMNS, dense_index
+from reelhouse.operators.merge import STORE_COLUMNS, with_fresh_ids
 from reelhouse.plans.store_updates import SAVE_CATALOG_TO_STORE_SQL
 from reelhouse.sources import workspace
 from reelhouse.sources.tables import read_stream_table, read_table
@@ -48,13 +48,9 @@ def apply_feed_batch(store: DataFrame, batch: DataFrame, width: int = STORED_WID
         "id", "tconst", *[pick(c) for c in UPDATED],
         F.when(take_vec, F.col("_in_embedding")).otherwise(F.col("embedding")).alias("embedding"),
         F.when(take_attr, F.col("_seq")).otherwise(F.col("feed_seq")).alias("feed_seq"),
-        F.when(take_vec, F.col("_vseq")).otherwise(F.col("vec_seq")).alias("vec_seq"))
-    kept = merged.where(F.col("id").isNotNull())
-    fresh = merged.where(F.col("id").isNull()).drop("id")
-    max_id = store.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = dense_index(fresh, "tconst")
-    fresh_rows = numbered.select((max_id + 1 + F.col("_index")).alias("id"), *fresh.columns)
-    return kept.unionByName(fresh_rows.select(*kept.columns))
+        F.when(take_vec, F.col("_vseq")).otherwise(F.col("vec_seq")).alias("vec_seq"),
+        F.col("id").isNotNull().alias("_stored"))
+    return with_fresh_ids(merged, store)
 
 
 def run_store_upserts(spark: SparkSession, store: DataFrame, feed_stream: DataFrame, state_dir: str,
