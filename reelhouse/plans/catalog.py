@@ -29,6 +29,17 @@ def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written
 
 
+def build_catalog_from_dumps(spark: SparkSession, dumps_dir: str) -> DataFrame:
+    """The catalog built from the four tab-separated dumps of a folder, written as table and CSV."""
+    from reelhouse.sources.dumps import read_dumps
+    d = read_dumps(spark, dumps_dir)
+    built = cat.build_catalog(d["title_basics"], d["title_crew"], d["title_principals"], d["name_basics"])
+    out = workspace.run_dir(spark, "build_catalog_from_dumps")
+    written = workspace.write_and_reload(built, f"{out}/catalog")
+    catalog_csv.write_catalog_csv(catalog_csv.catalog_text_rows(written), f"{out}/catalog_csv")
+    return written
+
+
 # Reference SQL for the catalog build, over the four dumps.
 BUILD_CATALOG_SQL = r"""
 WITH movies AS (

@@ -185,6 +185,10 @@ def test_catalog_csv_round_trip(spark):
     catalog_csv.write_catalog_csv(text, out)
     back = catalog_csv.read_catalog_text(spark, out)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, text.collect()), key=str)
+    typed = {r["tconst"]: r for r in catalog_csv.read_catalog_csv(spark, out).collect()}
+    assert typed["tt1"]["genres"] == ["A"] and typed["tt1"]["directors"] == ["X", "Y"]
+    assert typed["tt2"]["startYear"] == 0 and typed["tt2"]["genres"] == []
+    assert typed["tt3"]["directors"] == ["a,b"] and typed["tt5"]["primaryTitle"] == ""
 
 
 def test_dense_index_is_partition_independent(spark):
