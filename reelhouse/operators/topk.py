@@ -114,7 +114,7 @@ def block_grid(queries: DataFrame, items: DataFrame, max_block_queries: int,
     that grouping both by the three keys pairs every query with every item of
     its cell exactly once.  With ``single_cell`` (exact search) the block
     counts are two scalar subqueries; otherwise they come from a per-cell size
-    table, which has one row per cell and is broadcast.
+    table with one row per probed cell.
     """
     if single_cell:
         n_isub = items.select(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / max_block_items))
@@ -126,10 +126,12 @@ def block_grid(queries: DataFrame, items: DataFrame, max_block_queries: int,
     else:
         item_sizes = items.groupBy("cell").agg(F.count(F.lit(1)).alias("_ni"))
         query_sizes = queries.groupBy("cell").agg(F.count(F.lit(1)).alias("_nq"))
-        blocks = F.broadcast(item_sizes.join(query_sizes, "cell", "inner").select(
+        # One row per probed cell; the planner broadcasts it when its measured
+        # size is under the broadcast threshold and shuffles it otherwise.
+        blocks = item_sizes.join(query_sizes, "cell", "inner").select(
             "cell",
             F.greatest(F.lit(1), F.ceil(F.col("_ni") / max_block_items)).cast("int").alias("n_isub"),
-            F.greatest(F.lit(1), F.ceil(F.col("_nq") / max_block_queries)).cast("int").alias("n_qsub")))
+            F.greatest(F.lit(1), F.ceil(F.col("_nq") / max_block_queries)).cast("int").alias("n_qsub"))
         items_b = items.join(blocks, "cell", "inner")
         queries_b = queries.join(blocks, "cell", "inner")
     # Every column is re-aliased so the two sides never share attribute ids, even

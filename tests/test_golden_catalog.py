@@ -102,15 +102,16 @@ def test_attribute_query_action(spark):
     assert blocked_cosine_topk(zero, items, single_cell=True).count() == 0
 
 
+@pytest.mark.parametrize("index_threshold", [None, 0, 100])
 @pytest.mark.parametrize("pattern,expected", [
     ("NIGHT", ["tt02", "tt01"]), ("n_ght", ["tt02", "tt01"]), ("%", ["tt02", "tt01", "tt03"]),
-    ("0\\% D", ["tt03"]), ("100\\", []),
+    ("0\\% D", ["tt03"]), ("100\\", []), ("ight s", ["tt02"]),
 ])
-def test_title_search_patterns(spark, pattern, expected):
+def test_title_search_patterns(spark, pattern, expected, index_threshold):
     store = _store_with_vectors(spark)
     req = spark.createDataFrame([(1, pattern, 10)], "qid long, pattern string, k int")
-    got = [r["tconst"] for r in title_search(req, store.select("id", "tconst", "primary_title", "start_year"))
-           .orderBy("rank").collect()]
+    got = [r["tconst"] for r in title_search(req, store.select("id", "tconst", "primary_title", "start_year"),
+                                             index_threshold=index_threshold).orderBy("rank").collect()]
     assert got == expected
 
 

@@ -229,3 +229,19 @@ def test_empty_store_report_fails(spark):
     spark.createDataFrame([], STORE_SCHEMA).write.parquet(os.path.join(empty_dir, "movie_store.parquet"))
     with pytest.raises(EmptyStoreError):
         store_load_report(spark, empty_dir)
+
+
+def test_trigram_index_equals_full_scan(spark, sf001):
+    from reelhouse.operators.requests import effective_limit
+    from reelhouse.operators.title_search import title_search
+    req = read_table(spark, sf001, "rec_requests").where("kind = 'search' AND query IS NOT NULL").select(
+        F.col("request_id").alias("qid"), F.col("query").alias("pattern"), effective_limit(F.col("k")).alias("k")
+    ).where(F.col("k").isNotNull())
+    titles = read_table(spark, sf001, "movie_store").where(F.col("primary_title").isNotNull()).select(
+        "id", "tconst", "primary_title", "start_year", "genres")
+    key = ["qid", "rank"]
+    indexed = title_search(req, titles, ("primary_title", "start_year", "genres"), index_threshold=0,
+                           max_block_items=40)
+    scanned = title_search(req, titles, ("primary_title", "start_year", "genres"), index_threshold=None)
+    assert _rows(indexed, key) == _rows(scanned, key)
+    assert indexed.count() > 0
