@@ -47,7 +47,7 @@ def _result_columns(payload: Sequence[str]) -> dict[str, str]:
             "similarity": "float64", "score_key": "float64", **{c: "object" for c in payload}}
 
 
-QUERY_CHUNK = 512
+QUERY_CHUNK = 256
 
 
 def _score_chunk(q: pd.DataFrame, it: pd.DataFrame, iv: np.ndarray, inorm: np.ndarray,
@@ -177,7 +177,7 @@ def _broadcast_topk(queries: DataFrame, items: DataFrame, payload: Sequence[str]
 
 
 def blocked_cosine_topk(queries: DataFrame, items: DataFrame, payload: Sequence[str] = (),
-                        max_block_queries: int = 1024, max_block_items: int = 16384,
+                        max_block_queries: int = 4096, max_block_items: int = 16384,
                         single_cell: bool = False,
                         broadcast_limit: int = BROADCAST_QUERY_LIMIT) -> DataFrame:
     """Per query, its ``k`` most cosine-similar items among the items of the cells it probes.

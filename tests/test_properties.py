@@ -91,21 +91,27 @@ def test_stream_upserts_survive_splits_and_restarts(spark, sf0001):
         part.to_parquet(os.path.join(feed_dir, f"part-{i}.parquet"), index=False)
     schema = read_table(spark, sf0001, "catalog_feed").schema
     store = read_table(spark, sf0001, "movie_store")
-    state = os.path.join(scratch, "state")
+    batch = store_updates.merged_store(store, read_table(spark, sf0001, "catalog_feed"))
 
-    def stream(max_files):
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(feed_dir)
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed_dir)
 
-    first = store_upserts.run_store_upserts(spark, store, stream(1), state)
-    again = store_upserts.run_store_upserts(spark, store, stream(1), state)
-    batch = store_updates.merged_store(store, read_table(spark, sf0001, "catalog_feed"))
     stored_ids = store.select("id")
     cols = ["tconst", "primary_title", "start_year", "genres", "directors", "actors", "embedding"]
-    for result in (first, again):
-        assert result.count() == batch.count()
-        assert _rows(result.join(stored_ids, "id")) == _rows(batch.join(stored_ids, "id"))
-        assert sorted(map(tuple, result.select(cols).collect())) == sorted(map(tuple, batch.select(cols).collect()))
-        assert result.select("id").distinct().count() == result.count()
+    for compact_every in (0, 2):
+        state = os.path.join(scratch, f"state-{compact_every}")
+        first = store_upserts.run_store_upserts(spark, store, stream(), state, compact_every)
+        again = store_upserts.run_store_upserts(spark, store, stream(), state, compact_every)
+        for result in (first, again):
+            if compact_every == 0:
+                assert _rows(result) == _rows(batch)
+                continue
+            # Titles first inserted into an earlier base get their ids there: fresh and unique,
+            # but not the one-shot numbering.
+            assert _rows(result.join(stored_ids, "id")) == _rows(batch.join(stored_ids, "id"))
+            assert sorted(map(tuple, result.select(cols).collect()), key=str) == \
+                sorted(map(tuple, batch.select(cols).collect()), key=str)
+            assert result.select("id").distinct().count() == result.count()
     shutil.rmtree(scratch)
 
 
