@@ -251,3 +251,28 @@ def test_trigram_index_equals_full_scan(spark, sf001):
     scanned = title_search(req, titles, ("primary_title", "start_year", "genres"), index_threshold=None)
     assert _rows(indexed, key) == _rows(scanned, key)
     assert indexed.count() > 0
+
+
+def test_incremental_vectors_split_and_restart(spark, sf0001):
+    from reelhouse.sources.spec import load_spec
+    from reelhouse.streaming import item_vectors
+    scratch = tempfile.mkdtemp(prefix="vfeed-")
+    feed = pq.read_table(os.path.join(sf0001, "catalog_feed.parquet")).to_pandas()
+    split_dir, whole_dir = os.path.join(scratch, "split"), os.path.join(scratch, "whole")
+    os.makedirs(split_dir)
+    os.makedirs(whole_dir)
+    for i, part in enumerate(np.array_split(feed.iloc[::-1], 3)):
+        part.to_parquet(os.path.join(split_dir, f"part-{i}.parquet"), index=False)
+    feed.to_parquet(os.path.join(whole_dir, "part-0.parquet"), index=False)
+    schema = read_table(spark, sf0001, "catalog_feed").schema
+    spec = load_spec(read_table(spark, sf0001, "feature_spec"))
+    people = read_table(spark, sf0001, "person_vectors")
+
+    def run(folder, state):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        return item_vectors.run_incremental_vectors(spark, stream, spec, people, os.path.join(scratch, state))
+
+    whole = _rows(run(whole_dir, "state-whole"))
+    assert _rows(run(split_dir, "state-split")) == whole
+    assert _rows(run(split_dir, "state-split")) == whole
+    shutil.rmtree(scratch)
