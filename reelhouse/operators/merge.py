@@ -69,43 +69,43 @@ def merge_into_store(store: DataFrame, incoming: DataFrame, updates: Sequence[st
     id; other stored rows are unchanged; a new tconst becomes one row with a
     fresh id above every stored id, assigned in tconst order, and defaults for
     the columns not updated.  Nothing is deleted.
+
+    Stored rows go through one left join with the incoming rows; new rows
+    are found with an anti join against the stored keys alone, so the store
+    is read once in full and written once.
     """
     new_row_defaults = new_row_defaults or {}
     inc = incoming.select("tconst", *[F.col(c).alias(f"_in_{c}") for c in updates],
                           *([F.col(vector).alias("_in_vec")] if vector else []),
                           F.lit(True).alias("_incoming"))
-    joined = store.join(inc, "tconst", "full")
-    stored = F.col("id").isNotNull()
     hit = F.coalesce(F.col("_incoming"), F.lit(False))
 
-    def value(c: str) -> Column:
+    def kept_value(c: str) -> Column:
         if c in updates:
             return F.when(hit, F.col(f"_in_{c}")).otherwise(F.col(c))
         if c == "embedding" and vector:
             return F.when(hit, F.coalesce(F.col("_in_vec"), F.col(c))).otherwise(F.col(c))
-        default = new_row_defaults.get(c)
-        if default is not None:
-            return F.when(stored, F.col(c)).otherwise(default)
         return F.col(c)
 
-    merged = joined.select(*[value(c).alias(c) if c != "id" else F.col("id")
-                             for c in STORE_COLUMNS], stored.alias("_stored"))
-    return with_fresh_ids(merged, store)
+    kept = store.join(inc, "tconst", "left").select(*[kept_value(c).alias(c) for c in STORE_COLUMNS])
+    types = dict(store.dtypes)
+
+    def new_value(c: str) -> Column:
+        if c == "tconst":
+            return F.col(c)
+        if c in updates:
+            return F.col(f"_in_{c}")
+        if c == "embedding" and vector:
+            return F.col("_in_vec")
+        return new_row_defaults.get(c, F.lit(None)).cast(types[c])
 
+    fresh = inc.join(store.select("tconst"), "tconst", "left_anti").select(
+        *[new_value(c).alias(c) for c in STORE_COLUMNS if c != "id"])
+    return kept.unionByName(number_new_rows(fresh, store))
 
-def with_fresh_ids(merged: DataFrame, store: DataFrame) -> DataFrame:
-    """Rows flagged ``_stored`` keep their id; the others get fresh ids in tconst order.
 
-    The merged rows are written once, so the join behind them runs once for
-    both the kept and the new rows.
-    """
-    from reelhouse.sources.workspace import materialize
+def number_new_rows(fresh: DataFrame, store: DataFrame) -> DataFrame:
+    """New rows with fresh ids above every stored id, in tconst order."""
     max_id = store.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    merged = materialize(merged, "merged_rows")
-    columns = [c for c in merged.columns if c != "_stored"]
-    kept = merged.where("_stored").select(*columns)
-    fresh = merged.where(~F.col("_stored")).drop("_stored", "id")
     numbered = dense_index(fresh, "tconst")
-    fresh_rows = numbered.select((max_id + 1 + F.col("_index")).alias("id"),
-                                 *[c for c in columns if c != "id"])
-    return kept.unionByName(fresh_rows.select(*columns))
+    return numbered.select((max_id + 1 + F.col("_index")).alias("id"), *fresh.columns)

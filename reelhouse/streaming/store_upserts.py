@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import feed as fd
-from reelhouse.operators.merge import STORE_COLUMNS, with_fresh_ids
+from reelhouse.operators.merge import STORE_COLUMNS, number_new_rows
 from reelhouse.plans.store_updates import SAVE_CATALOG_TO_STORE_SQL
 from reelhouse.sources import workspace
 from reelhouse.sources.tables import read_stream_table, read_table
@@ -56,10 +56,13 @@ def with_sequences(store: DataFrame) -> DataFrame:
 
 
 def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """The base (with sequence columns) after reduced changes; a change applies only if newer."""
+    """The base (with sequence columns) after reduced changes; a change applies only if newer.
+
+    Base rows go through one left join with the changes; titles not in the
+    base come from an anti join against the base keys and get fresh ids.
+    """
     inc = changes.select("tconst", *[F.col(c).alias(f"_in_{c}") for c in (*UPDATED, "embedding")],
                          F.col("seq").alias("_seq"), F.col("vec_seq").alias("_vseq"))
-    joined = base.join(inc, "tconst", "full")
     never = F.lit(-1).cast("bigint")
     take_attr = F.col("_seq").isNotNull() & (F.col("_seq") > F.coalesce("feed_seq", never))
     take_vec = F.col("_vseq").isNotNull() & (F.col("_vseq") > F.coalesce("vec_seq", never))
@@ -67,13 +70,16 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     def pick(c: str) -> Column:
         return F.when(take_attr, F.col(f"_in_{c}")).otherwise(F.col(c)).alias(c)
 
-    merged = joined.select(
+    kept = base.join(inc, "tconst", "left").select(
         "id", "tconst", *[pick(c) for c in UPDATED],
         F.when(take_vec, F.col("_in_embedding")).otherwise(F.col("embedding")).alias("embedding"),
         F.when(take_attr, F.col("_seq")).otherwise(F.col("feed_seq")).alias("feed_seq"),
-        F.when(take_vec, F.col("_vseq")).otherwise(F.col("vec_seq")).alias("vec_seq"),
-        F.col("id").isNotNull().alias("_stored"))
-    return with_fresh_ids(merged, base)
+        F.when(take_vec, F.col("_vseq")).otherwise(F.col("vec_seq")).alias("vec_seq"))
+    fresh = inc.join(base.select("tconst"), "tconst", "left_anti").select(
+        "tconst", *[F.col(f"_in_{c}").alias(c) for c in UPDATED],
+        F.col("_in_embedding").alias("embedding"), F.col("_seq").alias("feed_seq"),
+        F.col("_vseq").alias("vec_seq"))
+    return kept.unionByName(number_new_rows(fresh, base).select(*kept.columns))
 
 
 class StreamedStore:
