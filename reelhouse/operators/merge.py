@@ -37,16 +37,17 @@ def dense_index(df: DataFrame, order: str, partitions: int | None = None) -> Dat
     small row per partition).  The numbering depends only on the values, not
     on how partitions fall, so reruns give the same numbers.
     """
+    from reelhouse.sources.workspace import materialize, ship_library
     spark = df.sparkSession
-    from reelhouse.sources.workspace import ship_library
     ship_library(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning samples its input before the numbering pass reads
+    # it; the input is written once so both see the same rows cheaply.
+    df = materialize(df, "dense_index_input")
     ranged = (df.repartitionByRange(parts, order).sortWithinPartitions(order)
               .withColumn("_part", F.spark_partition_id()))
     schema = T.StructType([*ranged.schema.fields, T.StructField("_local", T.LongType(), False)])
-    numbered = ranged.mapInPandas(_number_rows, schema)
-    from reelhouse.sources.workspace import materialize
-    numbered = materialize(numbered, "dense_index")
+    numbered = materialize(ranged.mapInPandas(_number_rows, schema), "dense_index")
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
                            .alias("_offset"))
@@ -74,10 +75,12 @@ def merge_into_store(store: DataFrame, incoming: DataFrame, updates: Sequence[st
     are found with an anti join against the stored keys alone, so the store
     is read once in full and written once.
     """
+    from reelhouse.sources.workspace import materialize
     new_row_defaults = new_row_defaults or {}
-    inc = incoming.select("tconst", *[F.col(c).alias(f"_in_{c}") for c in updates],
-                          *([F.col(vector).alias("_in_vec")] if vector else []),
-                          F.lit(True).alias("_incoming"))
+    # The incoming rows (one per title, update-sized) feed two joins: written once.
+    inc = materialize(incoming.select("tconst", *[F.col(c).alias(f"_in_{c}") for c in updates],
+                                      *([F.col(vector).alias("_in_vec")] if vector else []),
+                                      F.lit(True).alias("_incoming")), "incoming_rows")
     hit = F.coalesce(F.col("_incoming"), F.lit(False))
 
     def kept_value(c: str) -> Column:

@@ -61,8 +61,9 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     Base rows go through one left join with the changes; titles not in the
     base come from an anti join against the base keys and get fresh ids.
     """
-    inc = changes.select("tconst", *[F.col(c).alias(f"_in_{c}") for c in (*UPDATED, "embedding")],
-                         F.col("seq").alias("_seq"), F.col("vec_seq").alias("_vseq"))
+    inc = workspace.materialize(
+        changes.select("tconst", *[F.col(c).alias(f"_in_{c}") for c in (*UPDATED, "embedding")],
+                       F.col("seq").alias("_seq"), F.col("vec_seq").alias("_vseq")), "reduced_changes")
     never = F.lit(-1).cast("bigint")
     take_attr = F.col("_seq").isNotNull() & (F.col("_seq") > F.coalesce("feed_seq", never))
     take_vec = F.col("_vseq").isNotNull() & (F.col("_vseq") > F.coalesce("vec_seq", never))
