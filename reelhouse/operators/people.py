@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.dedupe import latest_by
+from reelhouse.operators.skew import skew_join
 
 
 def current_person_vectors(person_vectors: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def pooled_blocks(keyed_lists: DataFrame, key: str, current: DataFrame, dim: int
              .select(key, "role", F.explode_outer("names").alias("person_name")))
     vectors = current.select("person_name", F.col("person_type").alias("role"),
                              F.col("embedding").alias("_v"))
-    joined = names.join(vectors, ["person_name", "role"], "left")
+    joined = skew_join(names, vectors, ["person_name", "role"], "left")
     grouped = joined.groupBy(key).agg(*[
         F.collect_list(F.when(F.col("role") == role, F.col("_v"))).alias(f"_{role}")
         for role, _ in roles])

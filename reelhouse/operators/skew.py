@@ -1,0 +1,46 @@
+"""Joins on keys where a few values may hold a large share of the rows.
+
+A person credited on a third of all titles would put a third of a shuffled
+join into one task.  ``skew_join`` finds the hot keys with one partially
+aggregated count (at most ``max_hot`` of them, a bound on what is collected
+and broadcast).  With none it is a plain join; otherwise the facts of hot
+keys are joined against a broadcast of just their dimension rows, so those
+facts never shuffle, and the remaining facts are joined normally.  The
+dimension must hold at most one row per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_ROWS = 100_000
+MAX_HOT = 1000
+
+
+def hot_keys(facts: DataFrame, on: Sequence[str], min_rows: int = HOT_ROWS,
+             max_hot: int = MAX_HOT) -> DataFrame:
+    """The at most ``max_hot`` key values holding ``min_rows`` or more fact rows."""
+    present = F.lit(True)
+    for c in on:
+        present = present & F.col(c).isNotNull()
+    counts = facts.where(present).groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") >= min_rows).orderBy(F.desc("_rows")).limit(max_hot).select(*on)
+
+
+def skew_join(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner",
+              min_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> DataFrame:
+    """``facts.join(dim, on, how)`` for ``inner`` or ``left``, with hot keys joined by broadcast."""
+    on = list(on)
+    keys = hot_keys(facts, on, min_rows, max_hot)
+    # At most max_hot small rows: collected to decide the plan, then broadcast.
+    found = keys.collect()
+    if not found:
+        return facts.join(dim, on, how)
+    hot = F.broadcast(facts.sparkSession.createDataFrame(found, keys.schema))
+    dim_hot = F.broadcast(dim.join(hot, on, "left_semi"))
+    hot_part = facts.join(hot, on, "left_semi").join(dim_hot, on, how)
+    cold_part = facts.join(hot, on, "left_anti").join(dim, on, how)
+    return hot_part.unionByName(cold_part)
