@@ -9,8 +9,10 @@ new unique sub-folder, so a job never overwrites a table it is reading.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,7 +61,7 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return write_and_reload(df, run_dir(df.sparkSession, job) + "/intermediate")
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -67,19 +69,15 @@ def ship_library(spark: SparkSession) -> None:
 
     Jobs that run pandas functions in tasks pickle references to this
     package's functions, so executors must be able to import it.  The
-    package is zipped once per SparkContext into the shared folder and added
-    with ``addPyFile``, which distributes it to every executor.
+    package is zipped once per application into a temporary folder of the
+    driver's own machine; ``addPyFile`` serves that file to every executor,
+    so neither the shared folder nor its kind of storage matters.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    target = f"{shared_root(spark)}/reelhouse/_lib/{uuid.uuid4().hex}"
-    os.makedirs(target, exist_ok=True)
-    archive = f"{target}/reelhouse.zip"
+    archive = os.path.join(tempfile.mkdtemp(prefix="reelhouse-lib-"), "reelhouse.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
@@ -87,4 +85,4 @@ def ship_library(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
