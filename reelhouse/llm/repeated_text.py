@@ -30,9 +30,10 @@ from reelhouse.sources.workspace import materialize, ship_library
 
 # Length in bytes from which a repeated string is removed.
 REPEATED_BYTES = 200
-# Occurrences of one trigger beyond which its phrases are compared by counting
-# strings across tasks instead of inside one task.
-SHARED_TRIGGER_ROWS = 1_000
+# Occurrences of one trigger up to which its phrases are compared inside one
+# task; their strings take about 200 MB there.  The strings of a trigger that
+# occurs more often are counted across tasks, one row each.
+SHARED_TRIGGER_ROWS = 50_000
 # Bytes that a task parses or compares at once, unless one text is longer.
 CHUNK_BYTES = 1_000_000
 
