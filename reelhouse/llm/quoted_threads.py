@@ -30,7 +30,8 @@ def _lines(text: Column) -> Column:
 
 
 def _passage(lines: Column, level) -> Column:
-    return F.trim(F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["words"]), "\n"))
+    own = F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["words"])
+    return F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n"))
 
 
 def _key(text: Column) -> Column:
