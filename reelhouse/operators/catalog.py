@@ -4,8 +4,8 @@ Plan shape: titles and crew are de-duplicated by tconst; acting credits are
 capped to the first five per title with a ranked window (Spark applies the
 limit per map task before the shuffle, so a title with a huge credit list
 is cut early); credits are semi-joined to kept movies before names are
-resolved, so the join on person id only sees credits that can survive, and
-a heavily credited person is joined by broadcast (``skew.skew_join``);
+resolved, so the join on person id only sees credits that can survive;
+adaptive execution splits the partition of a heavily credited person;
 per-title lists are rebuilt in credit order and left-joined onto titles,
 all co-partitioned on tconst.
 """
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import (
     is_missing, null_if_missing, parse_year, split_ids, split_labels,
 )
-from reelhouse.operators.skew import skew_join
 
 ACTING = ("actor", "actress")
 
@@ -68,7 +67,7 @@ def first_n_cast(title_principals: DataFrame, n: int = 5) -> DataFrame:
 
 def resolve_names(credits: DataFrame, names: DataFrame, pos: str, out: str) -> DataFrame:
     """Per tconst, the list of resolved names in ``pos`` order; unknown ids are dropped."""
-    resolved = skew_join(credits, names, ["nconst"], "inner")
+    resolved = credits.join(names, "nconst")
     ordered = F.sort_array(F.collect_list(F.struct(F.col(pos), F.col("primaryName"))))
     return resolved.groupBy("tconst").agg(ordered.alias("_l")).select(
         "tconst", F.col("_l.primaryName").alias(out))

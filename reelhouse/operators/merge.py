@@ -61,7 +61,7 @@ def null_safe_differs(a: Column, b: Column) -> Column:
 
 def merge_into_store(store: DataFrame, incoming: DataFrame, updates: Sequence[str],
                      new_row_defaults: dict[str, Column] | None = None,
-                     vector: str | None = None) -> DataFrame:
+                     vector: str | None = None, first_only: bool = False) -> DataFrame:
     """Upsert one incoming row per tconst into the store.
 
     ``incoming`` has tconst, the ``updates`` columns and optionally
@@ -69,7 +69,8 @@ def merge_into_store(store: DataFrame, incoming: DataFrame, updates: Sequence[st
     stored row of an incoming tconst takes the updated values and keeps its
     id; other stored rows are unchanged; a new tconst becomes one row with a
     fresh id above every stored id, assigned in tconst order, and defaults for
-    the columns not updated.  Nothing is deleted.
+    the columns not updated.  Nothing is deleted.  With ``first_only``, only the
+    stored row with the smallest id of a tconst is updated.
 
     Stored rows go through one left join with the incoming rows; new rows
     are found with an anti join against the stored keys alone, so the store
@@ -82,6 +83,10 @@ def merge_into_store(store: DataFrame, incoming: DataFrame, updates: Sequence[st
                                       *([F.col(vector).alias("_in_vec")] if vector else []),
                                       F.lit(True).alias("_incoming")), "incoming_rows")
     hit = F.coalesce(F.col("_incoming"), F.lit(False))
+    target = inc
+    if first_only:
+        target = inc.join(store.groupBy("tconst").agg(F.min("id").alias("_first")), "tconst")
+        hit = hit & (F.col("id") == F.col("_first"))
 
     def kept_value(c: str) -> Column:
         if c in updates:
@@ -90,7 +95,7 @@ def merge_into_store(store: DataFrame, incoming: DataFrame, updates: Sequence[st
             return F.when(hit, F.coalesce(F.col("_in_vec"), F.col(c))).otherwise(F.col(c))
         return F.col(c)
 
-    kept = store.join(inc, "tconst", "left").select(*[kept_value(c).alias(c) for c in STORE_COLUMNS])
+    kept = store.join(target, "tconst", "left").select(*[kept_value(c).alias(c) for c in STORE_COLUMNS])
     types = dict(store.dtypes)
 
     def new_value(c: str) -> Column:

@@ -111,10 +111,11 @@ def title_rows(basics: DataFrame) -> DataFrame:
 def titles_upserted(store: DataFrame, basics: DataFrame) -> DataFrame:
     """The store with title, year and genres upserted; people lists and vectors untouched.
 
-    New movies get a fresh id, empty people lists and no vector.
+    Of a title stored more than once, the row with the smallest id is updated.
+    New movies get a fresh id; their people lists and vector are null until
+    those are loaded.
     """
-    return merge_into_store(store, title_rows(basics), ("primary_title", "start_year", "genres"),
-                            new_row_defaults={"directors": _empty(), "actors": _empty()})
+    return merge_into_store(store, title_rows(basics), ("primary_title", "start_year", "genres"), first_only=True)
 
 
 def upsert_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,30 +140,86 @@ SELECT m.id, m.tconst,
        CASE WHEN i.tconst IS NULL THEN m.start_year ELSE i.start_year END AS start_year,
        CASE WHEN i.tconst IS NULL THEN m.genres ELSE i.genres END AS genres,
        m.directors, m.actors, m.embedding
-FROM movie_store m LEFT JOIN inc i USING (tconst)
+FROM movie_store m LEFT JOIN inc i
+  ON i.tconst = m.tconst AND m.id = (SELECT min(id) FROM movie_store s WHERE s.tconst = m.tconst)
 UNION ALL
 SELECT (SELECT COALESCE(max(id), 0) FROM movie_store) + row_number() OVER (ORDER BY i.tconst), i.tconst,
-       i.primary_title, i.start_year, i.genres, []::VARCHAR[], []::VARCHAR[], NULL::FLOAT[]
+       i.primary_title, i.start_year, i.genres, NULL::VARCHAR[], NULL::VARCHAR[], NULL::FLOAT[]
 FROM inc i WHERE i.tconst NOT IN (SELECT tconst FROM movie_store)
 """
 
 
-def normalized_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the dumps in normalized form and return the movie-person links.
+def linked_people(links: DataFrame, names: DataFrame) -> DataFrame:
+    """Dimension rows of the people in a link table: role, nconst, primary_name as stored."""
+    known = cat.known_names(names).select("nconst", F.col("primaryName").alias("primary_name"))
+    return links.select("role", "nconst").distinct().join(known, "nconst").select("role", "nconst", "primary_name")
+
+
+def missing_links(links: DataFrame, stored: DataFrame) -> DataFrame:
+    """The links that a stored link table does not hold yet."""
+    return links.join(stored, ["tconst", "nconst", "role"], "left_anti")
+
 
-    Writes the store with titles upserted, the people dimensions and the
-    link table, appending only links not already present.
+def normalized_load(spark: SparkSession, tables_dir: str, stored_links: str | None = None) -> DataFrame:
+    """Load the dumps in normalized form and return all movie-person links they hold.
+
+    Writes the store with titles upserted, the dimensions of the linked people
+    and the links to append: those that the link table at ``stored_links``, if
+    given, does not hold yet.
     """
     basics, crew, principals, names = (read_table(spark, tables_dir, t) for t in (
         "title_basics", "title_crew", "title_principals", "name_basics"))
     out = workspace.run_dir(spark, "normalized_load")
     workspace.write_and_reload(titles_upserted(read_table(spark, tables_dir, "movie_store"), basics),
                                f"{out}/movie_store")
-    people_dimensions(crew, principals, names).write.partitionBy("role").parquet(f"{out}/people")
-    links = movie_links(basics, crew, principals, names)
-    existing = spark.createDataFrame([], "tconst string, nconst string, role string")
-    new_links = links.join(existing, ["tconst", "nconst", "role"], "left_anti")
-    return workspace.write_and_reload(new_links, f"{out}/links").select("tconst", "nconst", "role")
+    links = workspace.write_and_reload(movie_links(basics, crew, principals, names), f"{out}/dump_links")
+    linked_people(links, names).write.partitionBy("role").parquet(f"{out}/people")
+    fresh = missing_links(links, spark.read.parquet(stored_links)) if stored_links else links
+    fresh.write.parquet(f"{out}/new_links")
+    return links
+
+
+def sync_credit_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored links with those added that new dumps bring for stored movies; nothing is deleted.
+
+    People credited in the dumps are first upserted into the stored people by id
+    and role.  Writes the people, the links to append and how many there are.
+    """
+    crew, principals, names, stored_people, stored = (read_table(spark, tables_dir, t) for t in (
+        "title_crew", "title_principals", "name_basics", "people_store", "credit_links"))
+    movies = read_table(spark, tables_dir, "movie_store").select("tconst")
+    directors = cat.director_credits(crew).select("tconst", "nconst", F.lit("director").alias("role"))
+    actors = cat.first_n_cast(principals, 5).select("tconst", "nconst", F.lit("actor").alias("role"))
+    credited = directors.unionByName(actors).join(movies, "tconst", "left_semi").distinct()
+
+    out = workspace.run_dir(spark, "sync_credit_links")
+    people = workspace.write_and_reload(
+        upsert_by_key(stored_people.select("role", "nconst", "primary_name"), people_dimensions(crew, principals, names),
+                      ["role", "nconst"]), f"{out}/people")
+    known = credited.join(people, ["role", "nconst"], "left_semi").select("tconst", "nconst", "role")
+    added = workspace.write_and_reload(missing_links(known, stored), f"{out}/new_links")
+    added.groupBy("role").agg(F.count("*").alias("added")).write.parquet(f"{out}/report")
+    return stored.select("tconst", "nconst", "role", F.lit(False).alias("added")).unionByName(
+        added.withColumn("added", F.lit(True)))
+
+
+# Reference SQL for the synchronised links.
+SYNC_CREDIT_LINKS_SQL = "WITH " + _NAMES_CTE + r""",
+c AS (
+  SELECT tconst, trim(x) AS nconst, 'director' AS role FROM (
+    SELECT tconst, unnest(string_split(directors, ',')) AS x FROM title_crew WHERE directors NOT IN ('', '\N'))
+  WHERE trim(x) <> ''
+  UNION SELECT tconst, nconst, 'actor' FROM (
+    SELECT tconst, nconst, row_number() OVER (PARTITION BY tconst ORDER BY ordering, nconst) AS position
+    FROM (SELECT DISTINCT tconst, ordering, nconst FROM title_principals WHERE category IN ('actor', 'actress')))
+  WHERE position <= 5)
+SELECT tconst, nconst, role, false AS added FROM credit_links
+UNION ALL
+SELECT tconst, nconst, role, true FROM c
+WHERE tconst IN (SELECT tconst FROM movie_store)
+  AND (nconst IN (SELECT nconst FROM names) OR (nconst, role) IN (SELECT (nconst, role) FROM people_store))
+  AND (tconst, nconst, role) NOT IN (SELECT (tconst, nconst, role) FROM credit_links)
+"""
 
 
 def rebuilt_lists(movies: DataFrame, links: DataFrame, names: DataFrame) -> DataFrame:

@@ -241,12 +241,21 @@ FROM scored QUALIFY rank <= 10
 """
 
 
+def similar_list_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each movie with a usable vector appears in other movies' lists of ten; 0 if nowhere."""
+    listed = precompute_similar_all(spark, tables_dir).groupBy(F.col("neighbor_id").alias("id")).agg(
+        F.count("*").alias("times_listed"))
+    usable = read_table(spark, tables_dir, "movie_store").where(
+        (F.size("embedding") == STORED_WIDTH) & F.exists("embedding", lambda x: x != 0.0)).select("id", "tconst")
+    return usable.join(listed, "id", "left").fillna(0, ["times_listed"])
+
+
 def vector_distance_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Similar requests answered over the imported dump vectors: nearest titles by cosine distance.
 
     The seed's vector and the candidates are the valid imported vectors
     (latest dump row per title, bracketed, the stored width); the seed itself
-    is excluded.  Returns request_id, rank, tconst and distance (1 - cosine).
+    is a candidate, at distance 0.  Returns request_id, rank, tconst and distance (1 - cosine).
     """
     from reelhouse.plans.store_updates import imported_vectors
     imported = workspace.materialize(
@@ -257,7 +266,7 @@ def vector_distance_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("k").isNotNull())
     queries = reqs.join(imported.select(F.col("tconst").alias("seed_tconst"), F.col("embedding").alias("qvec")),
                         "seed_tconst").select("qid", F.lit(0).alias("cell"), "qvec", "k",
-                                              F.col("seed_tconst").alias("exclude"))
+                                              F.lit(None).cast("string").alias("exclude"))
     items = imported.select(F.xxhash64("tconst").alias("id"), "tconst", F.lit(0).alias("cell"),
                             F.col("embedding").alias("vec"))
     hits = blocked_cosine_topk(workspace.materialize(queries, "dump_queries"), items, single_cell=True)
@@ -305,7 +314,7 @@ qs AS (SELECT r.request_id, r.seed_tconst, COALESCE(r.k, 10) AS k, i.v AS q FROM
        WHERE r.kind = 'similar' AND COALESCE(r.k, 10) BETWEEN 1 AND 50),
 scored AS (SELECT qs.request_id, qs.k, i.tconst,
                   list_dot_product(qs.q, i.v) / (sqrt(list_dot_product(qs.q, qs.q)) * sqrt(list_dot_product(i.v, i.v))) AS similarity
-           FROM qs JOIN items i ON i.tconst <> qs.seed_tconst)
+           FROM qs CROSS JOIN items i)
 SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY round(similarity, 12) DESC, tconst))::INTEGER AS rank,
        tconst, 1.0 - similarity AS distance
 FROM scored QUALIFY rank <= k

@@ -80,14 +80,14 @@ FROM (SELECT DISTINCT g AS genre FROM (SELECT unnest(genres) AS g FROM movie_sto
 
 
 def year_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Minimum and maximum stored start year, a missing year counting as 0."""
-    y = F.coalesce(F.col("start_year"), F.lit(0))
-    return _store(spark, tables_dir).agg(F.min(y).alias("year_min"), F.max(y).alias("year_max"))
+    """Minimum and maximum of the stored start years; missing years do not count, zeros do."""
+    return _store(spark, tables_dir).agg(
+        F.min("start_year").alias("year_min"), F.max("start_year").alias("year_max"))
 
 
 # Reference SQL for the year range.
 YEAR_RANGE_SQL = r"""
-SELECT min(COALESCE(start_year, 0)) AS year_min, max(COALESCE(start_year, 0)) AS year_max FROM movie_store
+SELECT min(start_year) AS year_min, max(start_year) AS year_max FROM movie_store
 """
 
 
@@ -370,17 +370,17 @@ FROM movie_store
 def vector_layout_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored vectors counted by leading 0/1 run length and width, to audit the block layout."""
     store = _store(spark, tables_dir).where(F.col("embedding").isNotNull())
-    return store.groupBy(vec.binary_prefix_length(F.col("embedding")).alias("binary_prefix"),
-                         F.size("embedding").cast("int").alias("width")).agg(
-        F.count(F.lit(1)).alias("vectors"))
+    counted = store.groupBy(vec.binary_prefix_length(F.col("embedding")).alias("leading_binary"),
+                            F.size("embedding").cast("int").alias("width")).agg(F.count(F.lit(1)).alias("rows"))
+    return counted.select("leading_binary", "width", (F.col("width") - F.col("leading_binary")).alias("rest"), "rows")
 
 
 # Reference SQL for the layout profile.
 VECTOR_LAYOUT_PROFILE_SQL = r"""
-SELECT COALESCE(list_position(list_transform(embedding, lambda x: x = 0 OR x = 1), false) - 1,
-                len(embedding))::INTEGER AS binary_prefix,
-       len(embedding)::INTEGER AS width, count(*) AS vectors
-FROM movie_store WHERE embedding IS NOT NULL GROUP BY ALL
+SELECT leading_binary, width, width - leading_binary AS rest, count(*) AS rows
+FROM (SELECT COALESCE(list_position(list_transform(embedding, lambda x: x = 0 OR x = 1), false) - 1,
+                      len(embedding))::INTEGER AS leading_binary, len(embedding)::INTEGER AS width
+      FROM movie_store WHERE embedding IS NOT NULL) GROUP BY ALL
 """
 
 

@@ -1,8 +1,8 @@
 """Input validation: each dump, the feed and the request log checked before use, with reasons.
 
-Every check is a column rule or a keyed count evaluated in one pass over
-its table; nothing is dropped from the inputs.  Jobs that quarantine write
-the flagged rows beside their run so a loader can skip or repair them.
+Every check is a column rule or a keyed count; nothing is dropped from the
+inputs.  Jobs that quarantine write the flagged keys with their reasons beside
+their run, so a loader can skip or repair those rows.
 """
 
 from __future__ import annotations
@@ -15,204 +15,190 @@ from reelhouse.operators.requests import MAX_K
 from reelhouse.sources import workspace
 from reelhouse.sources.tables import read_table
 
-# Title types the dump uses, in their exact spelling.
-TITLE_TYPES = ("movie", "short", "tvEpisode", "tvSeries", "tvMovie", "video", "tvMiniSeries", "videoGame")
-# Credit categories the dump uses, in their exact spelling.
+# Title types the dump may use, in their exact spelling.
+TITLE_TYPES = ("movie", "short", "tvEpisode", "tvSeries", "tvMovie", "tvMiniSeries", "tvShort",
+               "tvSpecial", "tvPilot", "video", "videoGame")
+# Credit categories the dump may use, in their exact spelling.
 CATEGORIES = ("actor", "actress", "director", "writer", "producer", "composer", "cinematographer",
-              "editor", "self", "archive_footage", "production_designer")
+              "editor", "self", "archive_footage", "archive_sound", "production_designer", "casting_director")
+# Width of a usable item vector.
+VECTOR_WIDTH = 73
+# White space around a name, in any script.
+_PADDED = r"(?U)^\s|\s$"
 
 
-def _issues(df: DataFrame, keys: list[str], checks: list[tuple[str, Column, Column]]) -> DataFrame:
-    """One row per (key, issue) where a check's condition holds, with the offending value as text."""
-    flagged = F.array(*[F.when(cond, F.struct(F.lit(name).alias("issue"), value.cast("string").alias("value")))
-                        for name, cond, value in checks])
-    return df.select(*keys, F.explode(F.filter(flagged, lambda x: x.isNotNull())).alias("x")).select(
-        *keys, "x.issue", "x.value")
+def _reasons(checks: list[tuple[str, Column]]) -> Column:
+    """The names of the checks that apply to a row."""
+    found = F.array(*[F.when(F.coalesce(applies, F.lit(False)), F.lit(name)) for name, applies in checks])
+    return F.explode(F.array_compact(found))
 
 
-def _unreadable_year(c: Column) -> Column:
-    return ~is_missing(c) & ~F.coalesce(F.trim(c).rlike(DECIMAL_PATTERN), F.lit(False))
+def _keyed_reasons(df: DataFrame, key: str, checks: list[tuple[str, Column]]) -> DataFrame:
+    """Rows per (key, reason): dump rows with the problem, and surplus rows of a repeated key."""
+    flagged = df.select(key, _reasons(checks).alias("reason")).groupBy(key, "reason").agg(
+        F.count("*").alias("rows"))
+    repeated = df.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(
+        key, F.lit("repeated").alias("reason"), (F.col("n") - 1).alias("rows"))
+    return repeated.unionByName(flagged)
+
+
+def _is_number(c: Column) -> Column:
+    return F.trim(c).rlike(DECIMAL_PATTERN)
 
 
 def validate_title_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Titles with repeated rows or unreadable or missing fields, one row per (tconst, issue).
+    """Titles with repeated rows or with unreadable, unknown or missing fields, per reason.
 
-    The flagged rows are also written as a quarantine table.
+    Writes the flagged titles with their reasons as a quarantine table, and one
+    copy of each title as the table to go on with.
     """
     basics = read_table(spark, tables_dir, "title_basics")
-    copies = basics.groupBy("tconst").agg(F.count(F.lit(1)).alias("_rows"))
-    titles = basics.dropDuplicates(["tconst"]).join(copies, "tconst")
-    checks = [
-        ("repeated_row", F.col("_rows") > 1, F.col("_rows")),
-        ("missing_title", is_missing(F.col("primaryTitle")), F.col("primaryTitle")),
-        ("padded_title", ~is_missing(F.col("primaryTitle")) & (F.col("primaryTitle") != F.trim("primaryTitle")),
-         F.col("primaryTitle")),
-        ("unknown_type", ~F.col("titleType").isin(*TITLE_TYPES), F.col("titleType")),
-        ("missing_year", is_missing(F.col("startYear")), F.col("startYear")),
-        ("unreadable_year", _unreadable_year(F.col("startYear")), F.col("startYear")),
-        ("missing_genres", is_missing(F.col("genres")), F.col("genres")),
-        ("unreadable_runtime", ~is_missing(F.col("runtimeMinutes"))
-         & ~F.coalesce(F.col("runtimeMinutes").rlike("^[0-9]+$"), F.lit(False)), F.col("runtimeMinutes")),
-    ]
-    issues = _issues(titles, ["tconst"], checks)
-    return workspace.write_and_reload(issues, workspace.run_dir(spark, "validate_title_dump"))
-
-
-# Reference SQL for title-dump issues.
+    found = _keyed_reasons(basics, "tconst", [
+        ("missing_title", is_missing(F.col("primaryTitle"))),
+        ("bad_year", ~is_missing(F.col("startYear")) & ~_is_number(F.col("startYear"))),
+        ("missing_genres", is_missing(F.col("genres"))),
+        ("unknown_type", ~F.coalesce(F.col("titleType").isin(*TITLE_TYPES), F.lit(False))),
+    ])
+    out = workspace.run_dir(spark, "validate_title_dump")
+    basics.dropDuplicates(["tconst"]).write.parquet(f"{out}/titles")
+    return workspace.write_and_reload(found, f"{out}/quarantine")
+
+
+# Reference SQL for the title dump's problems.
 VALIDATE_TITLE_DUMP_SQL = r"""
-WITH t AS (SELECT d.*, c.n FROM (SELECT DISTINCT ON (tconst) * FROM title_basics) d
-           JOIN (SELECT tconst, count(*) AS n FROM title_basics GROUP BY tconst) c USING (tconst)),
-m AS (SELECT *, primaryTitle IS NULL OR primaryTitle IN ('', '\N') AS mt, startYear IS NULL OR startYear IN ('', '\N') AS my,
-             genres IS NULL OR genres IN ('', '\N') AS mg, runtimeMinutes IS NULL OR runtimeMinutes IN ('', '\N') AS mr FROM t)
-SELECT tconst, 'repeated_row' AS issue, CAST(n AS VARCHAR) AS value FROM m WHERE n > 1
-UNION ALL SELECT tconst, 'missing_title', primaryTitle FROM m WHERE mt
-UNION ALL SELECT tconst, 'padded_title', primaryTitle FROM m WHERE NOT mt AND primaryTitle <> trim(primaryTitle)
-UNION ALL SELECT tconst, 'unknown_type', titleType FROM m
-  WHERE titleType NOT IN ('movie', 'short', 'tvEpisode', 'tvSeries', 'tvMovie', 'video', 'tvMiniSeries', 'videoGame')
-UNION ALL SELECT tconst, 'missing_year', startYear FROM m WHERE my
-UNION ALL SELECT tconst, 'unreadable_year', startYear FROM m
-  WHERE NOT my AND NOT regexp_matches(trim(startYear), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
-UNION ALL SELECT tconst, 'missing_genres', genres FROM m WHERE mg
-UNION ALL SELECT tconst, 'unreadable_runtime', runtimeMinutes FROM m WHERE NOT mr AND NOT regexp_matches(runtimeMinutes, '^[0-9]+$')
+SELECT tconst, 'repeated' AS reason, count(*) - 1 AS rows FROM title_basics GROUP BY tconst HAVING count(*) > 1
+UNION ALL SELECT tconst, 'missing_title', count(*) FROM title_basics
+WHERE primaryTitle IS NULL OR primaryTitle IN ('', '\N') GROUP BY tconst
+UNION ALL SELECT tconst, 'bad_year', count(*) FROM title_basics
+WHERE startYear NOT IN ('', '\N') AND NOT regexp_matches(trim(startYear), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') GROUP BY tconst
+UNION ALL SELECT tconst, 'missing_genres', count(*) FROM title_basics
+WHERE genres IS NULL OR genres IN ('', '\N') GROUP BY tconst
+UNION ALL SELECT tconst, 'unknown_type', count(*) FROM title_basics
+WHERE titleType IS NULL OR titleType NOT IN ('movie', 'short', 'tvEpisode', 'tvSeries', 'tvMovie', 'tvMiniSeries',
+  'tvShort', 'tvSpecial', 'tvPilot', 'video', 'videoGame') GROUP BY tconst
 """
 
-PRINCIPAL_PROBLEMS = ("repeated_row", "clashing_position", "unknown_title", "unknown_person", "unknown_category")
-
 
 def validate_principals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credit-dump problems counted: extra copies, positions held by two people, unknown titles, people, categories.
+    """Counts of credit problems per reason, with the titles they touch; every reason has a row.
 
-    Rows are counted once per distinct credit (tconst, ordering, nconst),
-    except ``repeated_row``, which counts the surplus copies.
+    Writes the offending credits with their reasons as a quarantine table.
     """
     principals = read_table(spark, tables_dir, "title_principals")
-    copies = principals.groupBy("tconst", "ordering", "nconst").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("category").alias("category"))
-    titles = read_table(spark, tables_dir, "title_basics").select("tconst").distinct()
-    people = read_table(spark, tables_dir, "name_basics").select("nconst").distinct()
-    clash = copies.groupBy("tconst", "ordering").agg(F.count(F.lit(1)).alias("_holders"))
-    flagged = (copies.join(clash, ["tconst", "ordering"])
-               .join(titles.withColumn("_title", F.lit(True)), "tconst", "left")
-               .join(people.withColumn("_person", F.lit(True)), "nconst", "left"))
-    counts = flagged.agg(
-        F.sum(F.col("_n") - 1).alias("repeated_row"),
-        F.count_if(F.col("_holders") > 1).alias("clashing_position"),
-        F.count_if(F.col("_title").isNull()).alias("unknown_title"),
-        F.count_if(F.col("_person").isNull()).alias("unknown_person"),
-        F.count_if(~F.col("category").isin(*CATEGORIES)).alias("unknown_category"))
-    counts = counts.select([F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in PRINCIPAL_PROBLEMS])
-    return counts.unpivot([], list(PRINCIPAL_PROBLEMS), "problem", "rows")
-
-
-# Reference SQL for credit-dump problems.
+    copies = principals.groupBy(*principals.columns).agg(F.count("*").alias("copies"))
+    titles = read_table(spark, tables_dir, "title_basics").select("tconst").distinct().withColumn("known_title", F.lit(True))
+    people = read_table(spark, tables_dir, "name_basics").select("nconst").distinct().withColumn("known_person", F.lit(True))
+    positions = copies.groupBy("tconst", "ordering").agg(
+        (F.min("nconst") != F.max("nconst")).alias("clash")).where("clash")
+    checked = copies.join(titles, "tconst", "left").join(people, "nconst", "left").join(
+        positions, ["tconst", "ordering"], "left")
+    reasons = {
+        "repeated": F.col("copies") > 1,
+        "position_clash": F.col("clash"),
+        "unknown_title": F.col("known_title").isNull(),
+        "unknown_person": F.col("known_person").isNull(),
+        "unknown_category": ~F.coalesce(F.col("category").isin(*CATEGORIES), F.lit(False)),
+    }
+    out = workspace.run_dir(spark, "validate_principals")
+    offending = workspace.write_and_reload(
+        checked.select(*principals.columns, "copies", _reasons(list(reasons.items())).alias("reason")), f"{out}/quarantine")
+    surplus = F.when(F.col("reason") == "repeated", F.col("copies") - 1).otherwise(1)
+    counted = offending.groupBy("reason").agg(
+        F.sum(surplus).alias("rows"), F.countDistinct("tconst").alias("titles"))
+    every = spark.createDataFrame([(r,) for r in reasons], "reason string")
+    return every.join(counted, "reason", "left").fillna(0, ["rows", "titles"])
+
+
+# Reference SQL for the credit dump's problems.
 VALIDATE_PRINCIPALS_SQL = r"""
-WITH c AS (SELECT tconst, ordering, nconst, count(*) AS n, first(category) AS category FROM title_principals GROUP BY ALL),
-h AS (SELECT tconst, ordering, count(*) AS holders FROM c GROUP BY ALL),
-f AS (SELECT c.*, h.holders, c.tconst IN (SELECT tconst FROM title_basics) AS known_title,
-             c.nconst IN (SELECT nconst FROM name_basics) AS known_person
-      FROM c JOIN h USING (tconst, ordering))
-SELECT 'repeated_row' AS problem, COALESCE(sum(n - 1), 0)::BIGINT AS rows FROM f
-UNION ALL SELECT 'clashing_position', count(*) FILTER (WHERE holders > 1) FROM f
-UNION ALL SELECT 'unknown_title', count(*) FILTER (WHERE NOT known_title) FROM f
-UNION ALL SELECT 'unknown_person', count(*) FILTER (WHERE NOT known_person) FROM f
-UNION ALL SELECT 'unknown_category', count(*) FILTER (WHERE category NOT IN ('actor', 'actress', 'director', 'writer', 'producer',
-  'composer', 'cinematographer', 'editor', 'self', 'archive_footage', 'production_designer')) FROM f
+WITH c AS (SELECT *, count(*) AS copies FROM title_principals GROUP BY ALL),
+clash AS (SELECT tconst, ordering FROM c GROUP BY ALL HAVING count(DISTINCT nconst) > 1)
+SELECT 'repeated' AS reason, COALESCE(sum(copies - 1), 0)::BIGINT AS rows, count(DISTINCT tconst) AS titles FROM c WHERE copies > 1
+UNION ALL SELECT 'position_clash', count(*), count(DISTINCT tconst) FROM c JOIN clash USING (tconst, ordering)
+UNION ALL SELECT 'unknown_title', count(*), count(DISTINCT tconst) FROM c WHERE tconst NOT IN (SELECT tconst FROM title_basics)
+UNION ALL SELECT 'unknown_person', count(*), count(DISTINCT tconst) FROM c WHERE nconst NOT IN (SELECT nconst FROM name_basics)
+UNION ALL SELECT 'unknown_category', count(*), count(DISTINCT tconst) FROM c
+WHERE category NOT IN ('actor', 'actress', 'director', 'writer', 'producer', 'composer', 'cinematographer', 'editor',
+  'self', 'archive_footage', 'archive_sound', 'production_designer', 'casting_director')
 """
 
 
 def validate_name_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """People-dump issues per (nconst, issue): repeated ids, missing or padded names, pipes, bad birth years."""
+    """People with repeated rows, missing, padded or unexportable names, or bad birth years, per reason.
+
+    Writes the flagged people with their reasons as a quarantine table.
+    """
     names = read_table(spark, tables_dir, "name_basics")
-    copies = names.groupBy("nconst").agg(F.count(F.lit(1)).alias("_rows"))
-    people = names.dropDuplicates(["nconst"]).join(copies, "nconst")
-    name = F.col("primaryName")
-    checks = [
-        ("repeated_id", F.col("_rows") > 1, F.col("_rows")),
-        ("missing_name", is_missing(name), name),
-        ("padded_name", ~is_missing(name) & (name != F.trim(name)), name),
-        ("pipe_in_name", ~is_missing(name) & name.contains("|"), name),
-        ("bad_birth_year", ~is_missing(F.col("birthYear"))
-         & ~F.coalesce(F.col("birthYear").rlike("^[0-9]{4}$"), F.lit(False)), F.col("birthYear")),
-    ]
-    return _issues(people, ["nconst"], checks)
-
-
-# Reference SQL for people-dump issues.
+    found = _keyed_reasons(names, "nconst", [
+        ("missing_name", is_missing(F.col("primaryName"))),
+        ("padded_name", F.col("primaryName").rlike(_PADDED)),
+        ("pipe_in_name", F.col("primaryName").contains("|")),
+        ("bad_birth_year", ~is_missing(F.col("birthYear")) & ~F.col("birthYear").rlike(r"\A[0-9]{4}\z")),
+    ])
+    return workspace.write_and_reload(found, workspace.run_dir(spark, "validate_name_dump") + "/quarantine")
+
+
+# Reference SQL for the people dump's problems.
 VALIDATE_NAME_DUMP_SQL = r"""
-WITH p AS (SELECT d.*, c.n, primaryName IS NULL OR primaryName IN ('', '\N') AS mn
-           FROM (SELECT DISTINCT ON (nconst) * FROM name_basics) d
-           JOIN (SELECT nconst, count(*) AS n FROM name_basics GROUP BY nconst) c USING (nconst))
-SELECT nconst, 'repeated_id' AS issue, CAST(n AS VARCHAR) AS value FROM p WHERE n > 1
-UNION ALL SELECT nconst, 'missing_name', primaryName FROM p WHERE mn
-UNION ALL SELECT nconst, 'padded_name', primaryName FROM p WHERE NOT mn AND primaryName <> trim(primaryName)
-UNION ALL SELECT nconst, 'pipe_in_name', primaryName FROM p WHERE NOT mn AND contains(primaryName, '|')
-UNION ALL SELECT nconst, 'bad_birth_year', birthYear FROM p
-  WHERE birthYear IS NOT NULL AND birthYear NOT IN ('', '\N') AND NOT regexp_matches(birthYear, '^[0-9]{4}$')
+SELECT nconst, 'repeated' AS reason, count(*) - 1 AS rows FROM name_basics GROUP BY nconst HAVING count(*) > 1
+UNION ALL SELECT nconst, 'missing_name', count(*) FROM name_basics
+WHERE primaryName IS NULL OR primaryName IN ('', '\N') GROUP BY nconst
+UNION ALL SELECT nconst, 'padded_name', count(*) FROM name_basics
+WHERE regexp_matches(primaryName, '^[\s\x{0B}\x{85}\p{Z}]|[\s\x{0B}\x{85}\p{Z}]$') GROUP BY nconst
+UNION ALL SELECT nconst, 'pipe_in_name', count(*) FROM name_basics WHERE contains(primaryName, '|') GROUP BY nconst
+UNION ALL SELECT nconst, 'bad_birth_year', count(*) FROM name_basics
+WHERE birthYear NOT IN ('', '\N') AND NOT regexp_full_match(birthYear, '[0-9]{4}') GROUP BY nconst
 """
 
 
-def validate_catalog_feed(spark: SparkSession, tables_dir: str, width: int = 73) -> DataFrame:
-    """Feed issues per (seq, issue): redeliveries, unreadable years, missing titles, wrong-width vectors."""
+def validate_catalog_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed deliveries that were repeated or hold an unusable title, year or vector, per reason.
+
+    Writes the flagged deliveries with their reasons as a quarantine table.
+    """
     feed = read_table(spark, tables_dir, "catalog_feed")
-    copies = feed.groupBy("seq").agg(F.count(F.lit(1)).alias("_rows"))
-    rows = feed.dropDuplicates(["seq"]).join(copies, "seq")
-    checks = [
-        ("redelivered", F.col("_rows") > 1, F.col("_rows")),
-        ("missing_title", F.col("primaryTitle").isNull() | (F.col("primaryTitle") == ""), F.col("primaryTitle")),
-        ("unreadable_year", _unreadable_year(F.col("startYear")), F.col("startYear")),
-        ("wrong_width", F.col("embedding").isNotNull() & (F.size("embedding") != width), F.size("embedding")),
-    ]
-    return _issues(rows, ["seq", "tconst"], checks)
-
-
-# Reference SQL for feed issues.
+    once = feed.dropDuplicates(["seq"]).select("seq", _reasons([
+        ("missing_title", F.col("primaryTitle").isNull() | (F.col("primaryTitle") == "")),
+        ("bad_year", (F.col("startYear") != "") & ~_is_number(F.col("startYear"))),
+        ("wrong_width", F.col("embedding").isNotNull() & (F.size("embedding") != VECTOR_WIDTH)),
+        ("nan_in_vector", F.exists("embedding", F.isnan)),
+    ]).alias("reason"), F.lit(1).cast("long").alias("rows"))
+    again = feed.groupBy("seq").agg((F.count("*") - 1).alias("rows")).where("rows > 0").select(
+        "seq", F.lit("redelivered").alias("reason"), "rows")
+    return workspace.write_and_reload(
+        again.unionByName(once), workspace.run_dir(spark, "validate_catalog_feed") + "/quarantine")
+
+
+# Reference SQL for the feed's problems.
 VALIDATE_CATALOG_FEED_SQL = r"""
-WITH f AS (SELECT d.*, c.n FROM (SELECT DISTINCT ON (seq) * FROM catalog_feed) d
-           JOIN (SELECT seq, count(*) AS n FROM catalog_feed GROUP BY seq) c USING (seq))
-SELECT seq, tconst, 'redelivered' AS issue, CAST(n AS VARCHAR) AS value FROM f WHERE n > 1
-UNION ALL SELECT seq, tconst, 'missing_title', primaryTitle FROM f WHERE primaryTitle IS NULL OR primaryTitle = ''
-UNION ALL SELECT seq, tconst, 'unreadable_year', startYear FROM f
-  WHERE startYear IS NOT NULL AND startYear NOT IN ('', '\N') AND NOT regexp_matches(trim(startYear), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
-UNION ALL SELECT seq, tconst, 'wrong_width', CAST(len(embedding) AS VARCHAR) FROM f WHERE embedding IS NOT NULL AND len(embedding) <> 73
+WITH f AS (SELECT DISTINCT ON (seq) * FROM catalog_feed)
+SELECT seq, 'redelivered' AS reason, count(*) - 1 AS rows FROM catalog_feed GROUP BY seq HAVING count(*) > 1
+UNION ALL SELECT seq, 'missing_title', 1 FROM f WHERE primaryTitle IS NULL OR primaryTitle = ''
+UNION ALL SELECT seq, 'bad_year', 1 FROM f
+WHERE startYear <> '' AND NOT regexp_matches(trim(startYear), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
+UNION ALL SELECT seq, 'wrong_width', 1 FROM f WHERE len(embedding) <> 73
+UNION ALL SELECT seq, 'nan_in_vector', 1 FROM f WHERE len(list_filter(embedding, lambda x: isnan(x))) > 0
 """
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Request-log issues per (request_id, issue), as the service validates each request.
-
-    Limits outside 1..50, missing query text or seed, seeds with no stored
-    movie, attribute requests with nothing to match, and years outside
-    1..2100.  Requests with an issue other than an unknown seed are refused
-    by the answering jobs.
-    """
-    req = read_table(spark, tables_dir, "rec_requests")
-    stored = read_table(spark, tables_dir, "movie_store").select(F.col("tconst").alias("seed_tconst")).distinct()
-    flagged = req.join(stored.withColumn("_stored", F.lit(True)), "seed_tconst", "left")
-    kind = F.col("kind")
-    blank_query = F.coalesce(F.trim("query"), F.lit("")) == ""
-    no_attributes = (F.coalesce(F.size("genres"), F.lit(0)) == 0) & F.col("year").isNull() & (
-        F.coalesce(F.size("directors"), F.lit(0)) == 0) & (F.coalesce(F.size("actors"), F.lit(0)) == 0)
-    checks = [
-        ("limit_out_of_range", F.col("k").isNotNull() & ((F.col("k") < 1) | (F.col("k") > MAX_K)), F.col("k")),
-        ("missing_query", kind.isin("text", "search") & blank_query, F.col("query")),
-        ("missing_seed", kind.isin("similar", "details") & F.col("seed_tconst").isNull(), F.col("seed_tconst")),
-        ("unknown_seed", kind.isin("similar", "details") & F.col("seed_tconst").isNotNull()
-         & F.col("_stored").isNull(), F.col("seed_tconst")),
-        ("empty_filter", (kind == "filter") & no_attributes, F.lit(None)),
-        ("year_out_of_range", (kind == "filter") & F.col("year").isNotNull()
-         & ((F.col("year") < 1) | (F.col("year") > 2100)), F.col("year")),
-    ]
-    return _issues(flagged, ["request_id", "kind"], checks)
-
-
-# Reference SQL for request-log issues.
+    """Requests the service would reject: limit out of range, missing input or unknown seed movie."""
+    requests = read_table(spark, tables_dir, "rec_requests")
+    known = read_table(spark, tables_dir, "movie_store").select(F.col("tconst").alias("seed_tconst")).distinct().withColumn(
+        "known", F.lit(True))
+    by_seed, by_text = F.col("kind").isin("similar", "details"), F.col("kind").isin("text", "search")
+    return requests.join(known, "seed_tconst", "left").select("request_id", _reasons([
+        ("bad_limit", ~F.col("k").between(1, MAX_K)),
+        ("missing_input", by_seed & F.col("seed_tconst").isNull() | by_text & F.col("query").isNull()),
+        ("unknown_seed", by_seed & F.col("seed_tconst").isNotNull() & F.col("known").isNull()),
+    ]).alias("reason"))
+
+
+# Reference SQL for invalid requests.
 VALIDATE_REQUESTS_SQL = r"""
-WITH r AS (SELECT *, seed_tconst IN (SELECT tconst FROM movie_store) AS stored FROM rec_requests)
-SELECT request_id, kind, 'limit_out_of_range' AS issue, CAST(k AS VARCHAR) AS value FROM r WHERE k IS NOT NULL AND (k < 1 OR k > 50)
-UNION ALL SELECT request_id, kind, 'missing_query', query FROM r WHERE kind IN ('text', 'search') AND COALESCE(trim(query), '') = ''
-UNION ALL SELECT request_id, kind, 'missing_seed', seed_tconst FROM r WHERE kind IN ('similar', 'details') AND seed_tconst IS NULL
-UNION ALL SELECT request_id, kind, 'unknown_seed', seed_tconst FROM r WHERE kind IN ('similar', 'details') AND seed_tconst IS NOT NULL AND NOT stored
-UNION ALL SELECT request_id, kind, 'empty_filter', NULL FROM r WHERE kind = 'filter' AND COALESCE(len(genres), 0) = 0
-  AND year IS NULL AND COALESCE(len(directors), 0) = 0 AND COALESCE(len(actors), 0) = 0
-UNION ALL SELECT request_id, kind, 'year_out_of_range', CAST(year AS VARCHAR) FROM r WHERE kind = 'filter' AND year IS NOT NULL AND (year < 1 OR year > 2100)
+SELECT request_id, 'bad_limit' AS reason FROM rec_requests WHERE k NOT BETWEEN 1 AND 50
+UNION ALL SELECT request_id, 'missing_input' FROM rec_requests
+WHERE kind IN ('similar', 'details') AND seed_tconst IS NULL OR kind IN ('text', 'search') AND query IS NULL
+UNION ALL SELECT request_id, 'unknown_seed' FROM rec_requests
+WHERE kind IN ('similar', 'details') AND seed_tconst NOT IN (SELECT tconst FROM movie_store)
 """

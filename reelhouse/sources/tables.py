@@ -16,6 +16,8 @@ TABLE_NAMES = (
     "vector_dump",
     "feature_spec",
     "rec_requests",
+    "credit_links",
+    "people_store",
 )
 
 

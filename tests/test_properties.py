@@ -276,19 +276,3 @@ def test_incremental_vectors_split_and_restart(spark, sf0001):
     assert _rows(run(split_dir, "state-split")) == whole
     assert _rows(run(split_dir, "state-split")) == whole
     shutil.rmtree(scratch)
-
-
-def test_skew_join_equals_plain_join(spark, sf0001):
-    from reelhouse.operators import catalog as cat
-    from reelhouse.operators.skew import skew_join
-    credits = cat.first_n_cast(read_table(spark, sf0001, "title_principals"), 5)
-    names = cat.known_names(read_table(spark, sf0001, "name_basics"))
-    extra = spark.createDataFrame([("ttX", 1, None)], "tconst string, position int, nconst string")
-    facts = credits.unionByName(extra)
-    for how in ("inner", "left"):
-        plain = facts.join(names, "nconst", how)
-        split = skew_join(facts, names, ["nconst"], how, min_rows=2)
-        cols = ["tconst", "position", "nconst", "primaryName"]
-        assert sorted(map(tuple, split.select(cols).collect()), key=str) == \
-            sorted(map(tuple, plain.select(cols).collect()), key=str)
-    assert skew_join(facts, names, ["nconst"], min_rows=2).count() > 0
