@@ -29,10 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 200 bytes that occur more than once; characters cut in half go too."""
     cut = repeated_text.without_repeats(docs)
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.expr(
-        "regexp_replace(decode(kept, 'UTF-8'), '\\uFFFD', '')"))
-    return cut.withColumn("text", text).withColumn(
-        "n_chars", F.when(F.size("removed") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
+    return cut.withColumn("text", repeated_text.as_text("kept")).withColumn(
+        "n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

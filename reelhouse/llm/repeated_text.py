@@ -244,6 +244,14 @@ def without_repeats(documents: DataFrame, size: int = REPEATED_BYTES) -> DataFra
     return out.select("row.*", F.col("data").cast("string").alias("text"), "cut.kept", "cut.removed")
 
 
+def as_text(kept):
+    """A column of kept bytes as text; characters that a removed string cut in half are left out."""
+    def decode(data: pd.Series) -> pd.Series:
+        return data.map(lambda d: bytes(d).decode("utf-8", "ignore")).astype(object)
+
+    return F.pandas_udf(decode, "string")(kept)
+
+
 def dedupe_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once strings of 200 bytes that occur again are removed.
 
