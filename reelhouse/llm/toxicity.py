@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -220,21 +220,29 @@ def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _telling_stems(train: DataFrame) -> dict[str, float]:
-    """Stems that mark toxic documents far more surely than luck would allow."""
+    """Stems that mark toxic documents far more surely than luck would allow.
+
+    Only documents in which the built-in lexicon finds nothing are asked: what
+    makes those toxic is what it lacks.
+    """
+    train = materialize(clause_features(train, {}).where("most = 0").select("text", "toxic"), "unexplained_texts")
     size = train.agg(F.count("*").alias("n"), F.sum("toxic").alias("pos")).first()
     if not size.n or not size.pos or size.pos == size.n:
         return {}
     base = size.pos / size.n
     counts = train.select("text", "toxic").mapInPandas(
         _stem_counts, "stem string, pos long, neg long").groupBy("stem").agg(
-        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).where(F.col("pos") + F.col("neg") >= 4)
+    counts = materialize(counts, "stem_counts")
     share = (F.col("pos") / (F.col("pos") + F.col("neg"))).cast("double")
     rest = F.greatest(1 - share, F.lit(1e-12))
-    # Evidence against the stem being unrelated to the label, beyond what the
-    # best of a million unrelated stems would show.
+    # Evidence against the stem being unrelated to the label.  With a bound that
+    # grows with the number of stems tried, luck adds one to the lexicon in
+    # about one of five cases, for few labels and for many.
+    bound = math.log(max(1, counts.count())) + 1.5
     evidence = (F.col("pos") + F.col("neg")) * (
         share * F.log(share / base) + (1 - share) * F.log(rest / (1 - base)))
-    found = counts.where((F.col("pos") > 0) & (share >= 0.9)).where(evidence > math.log(1e6)).orderBy(
+    found = counts.where((F.col("pos") > 0) & (share >= 0.9)).where(evidence > bound).orderBy(
         F.desc("pos"), "stem").limit(MAX_LEARNED_STEMS).collect()
     learned = {r.stem: (r.pos + 0.5) / (r.pos + r.neg + 1.0) for r in found}
     return {s: w for s, w in learned.items()  # a shorter stem covers its longer ones
