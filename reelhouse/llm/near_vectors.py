@@ -8,8 +8,9 @@ with every row to audit the recall; while it is too low, further blocks are
 added and the descent goes on.
 
 A list that is full of links is saturated: there may be more links than it
-holds.  Such lists are enlarged to the vector's whole group of linked vectors,
-whose links are counted exactly, block by block, without listing the pairs.
+holds.  Its vector is searched for again outside the group it belongs to, until
+no link leads out of a group.  The links within a group are then counted
+exactly, block by block, without listing the pairs.
 """
 
 from __future__ import annotations
@@ -77,19 +78,19 @@ def _codes(seed: int):
     return codes
 
 
-def _nearest(ids: np.ndarray, x: np.ndarray) -> pd.DataFrame:
-    """The nearest other members of a block for each member."""
+def _nearest(ids: np.ndarray, parts: np.ndarray, x: np.ndarray) -> pd.DataFrame:
+    """The nearest members of a block for each member, outside its own part."""
     near = x @ x.T
-    np.fill_diagonal(near, -2)
+    near[parts[:, None] == parts] = -2
     k = min(NEIGHBOURS, len(ids) - 1)
     best = np.argpartition(-near, k - 1, axis=1)[:, :k] if k else np.zeros((len(ids), 0), int)
-    return pd.DataFrame({"a": np.repeat(ids, k), "b": ids[best].ravel(),
-                         "cosine": np.take_along_axis(near, best, axis=1).ravel()})
+    cosine = np.take_along_axis(near, best, axis=1).ravel()
+    return pd.DataFrame({"a": np.repeat(ids, k), "b": ids[best].ravel(), "cosine": cosine})[cosine > -2]
 
 
 def _block_neighbours(group: pd.DataFrame) -> pd.DataFrame:
-    return pd.concat([_nearest(part["vec_id"].to_numpy(), _units(part["unit"]))
-                      for _, part in group.groupby(group["unit"].map(len))])
+    return pd.concat([_nearest(same["vec_id"].to_numpy(), same["part"].to_numpy(), _units(same["unit"]))
+                      for _, same in group.groupby(group["unit"].map(len))])
 
 
 def _best(edges: DataFrame) -> DataFrame:
@@ -99,16 +100,17 @@ def _best(edges: DataFrame) -> DataFrame:
         "rank", F.row_number().over(order)).where(F.col("rank") <= NEIGHBOURS).drop("rank")
 
 
-def _dealt(units: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
+def _dealt(units: DataFrame, seed: int) -> DataFrame:
     """Neighbours within the blocks of every deal; a full block is split at random, anew for each deal."""
+    sizes = units.groupBy("label").agg(F.count("*").alias("size"))
     planes = F.greatest(F.lit(0), F.ceil(F.log2(F.col("size") / (BLOCK / 2)))).cast("int")
     codes = F.pandas_udf(_codes(seed), "array<long>")
     dealt = units.join(F.broadcast(sizes), "label").select(
-        "vec_id", "label", "unit", F.posexplode(codes("unit", planes)).alias("deal", "code"))
-    counts = dealt.groupBy("label", "deal", "code").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+        "vec_id", "label", "part", "unit", F.posexplode(codes("unit", planes)).alias("deal", "code"))
+    counts = dealt.groupBy("label", "deal", "code").agg(F.ceil(F.count("*") / BLOCK).alias("splits"))
     return dealt.join(counts, ["label", "deal", "code"]).withColumn(
-        "part", F.pmod(F.xxhash64("vec_id", "deal", F.lit(seed)), F.col("parts"))).groupBy(
-        "label", "deal", "code", "part").applyInPandas(_block_neighbours, "a long, b long, cosine double")
+        "split", F.pmod(F.xxhash64("vec_id", "deal", F.lit(seed)), F.col("splits"))).groupBy(
+        "label", "deal", "code", "split").applyInPandas(_block_neighbours, "a long, b long, cosine double")
 
 
 def _compare_around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,11 +118,11 @@ def _compare_around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = []
         for around in batch["around"]:
-            ids = np.array([m["id"] for m in around])
+            ids, parts = np.array([m["id"] for m in around]), np.array([m["part"] for m in around])
             x = np.frombuffer(b"".join(m["unit"] for m in around), np.float64).reshape(len(ids), -1)
             worst = np.array([m["worst"] for m in around])
             near = x @ x.T
-            i, j = np.nonzero((near > worst[:, None] + 1e-12) & (ids[:, None] != ids))
+            i, j = np.nonzero((near > worst[:, None] + 1e-12) & (parts[:, None] != parts))
             found.append(pd.DataFrame({"a": ids[i], "b": ids[j], "cosine": near[i, j]}))
         if found:
             yield pd.concat(found)
@@ -131,12 +133,36 @@ def _descend(edges: DataFrame, units: DataFrame) -> DataFrame:
     back = edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")
     around = _best(edges.unionByName(back)).select(F.col("a").alias("centre"), F.col("b").alias("vec_id"))
     worst = edges.groupBy("a").agg(F.when(F.count("*") >= NEIGHBOURS, F.min("cosine")).otherwise(-1.0).alias("worst"))
-    known = units.join(worst, units.vec_id == worst.a).select("vec_id", "unit", "worst")
+    known = units.join(worst, units.vec_id == worst.a).select("vec_id", "part", "unit", "worst")
     groups = around.join(known, "vec_id").groupBy("centre").agg(
-        F.collect_list(F.struct(F.col("vec_id").alias("id"), "unit", "worst")).alias("around")).select("around")
+        F.collect_list(F.struct(F.col("vec_id").alias("id"), "part", "unit", "worst")).alias("around")).select("around")
     return _best(edges.unionByName(groups.mapInPandas(_compare_around, "a long, b long, cosine double")))
 
 
+def _join_saturated(units: DataFrame, lists: DataFrame, components: DataFrame, seed: int) -> DataFrame:
+    """The components once the links are followed that saturated lists have no room for.
+
+    A link is missing from the lists of both its ends only if both are
+    saturated.  So those vectors alone are searched for again, each outside its
+    component, until no link leads out of one.
+    """
+    full = lists.where(F.col("cosine") >= LEAST_COSINE).groupBy(F.col("a").alias("vec_id")).agg(
+        F.count("*").alias("links")).where(F.col("links") >= NEIGHBOURS)
+    saturated = materialize(units.join(full, "vec_id", "left_semi"), "saturated_vectors")
+    while True:
+        placed = saturated.join(components.select(F.col("id").alias("vec_id"), F.col("component").alias("part")), "vec_id")
+        several = placed.groupBy("label").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
+        placed = materialize(placed.join(several, "label", "left_semi"), "saturated_vectors")
+        edges = materialize(_best(_dealt(placed, seed)), "outer_neighbours")
+        outward = materialize(edges.unionByName(_descend(edges, placed)).where(
+            F.col("cosine") >= LEAST_COSINE).select("a", "b"), "outer_links")
+        if not outward.limit(1).count():
+            return components
+        components = connected_components(components.select(
+            F.col("id").alias("a"), F.col("component").alias("b")).unionByName(outward))
+        seed += 1
+
+
 def _recall(units: DataFrame, components: DataFrame) -> float:
     """Share of the audited vectors' links whose two ends were joined, against a comparison with every row."""
     sample = units.join(components.select(F.col("id").alias("vec_id"), "component"), "vec_id", "left").select(
@@ -183,13 +209,16 @@ def near_vector_components(vectors: DataFrame) -> DataFrame:
     """
     ship_library(vectors.sparkSession)
     units = materialize(unit_vectors(vectors), "unit_vectors")
-    sizes = units.groupBy("label").agg(F.count("*").alias("size"))
-    edges, seed = None, 0
+    single = units.withColumn("part", F.col("vec_id"))
+    edges, components, seed = None, None, 0
     while True:
-        dealt = _dealt(units, sizes, seed)
+        dealt = _dealt(single, seed)
         edges = materialize(_best(dealt if edges is None else edges.unionByName(dealt)), "neighbours")
-        better = materialize(_descend(edges, units), "neighbours")
-        components = connected_components(better.unionByName(edges).where(F.col("cosine") >= LEAST_COSINE).select("a", "b"))
+        better = materialize(_descend(edges, single), "neighbours")
+        links = better.unionByName(edges).where(F.col("cosine") >= LEAST_COSINE).select("a", "b")
+        if components is not None:  # what earlier attempts have joined
+            links = links.unionByName(components.select(F.col("id").alias("a"), F.col("component").alias("b")))
+        components = _join_saturated(units, better, connected_components(links), seed)
         if _recall(units, components) >= LEAST_RECALL:
             break
         edges, seed = better, seed + 1

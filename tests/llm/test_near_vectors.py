@@ -22,3 +22,11 @@ def test_links_equal_brute_force(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
     assert sorted(map(tuple, near_vector_components(table).collect())) == sorted(want)
     assert near_vector_components(table.limit(0)).count() == 0
+
+
+def test_groups_larger_than_a_neighbour_list_are_joined(spark):
+    random = np.random.default_rng(4)
+    first, second = np.eye(16)[0], 0.94 * np.eye(16)[0] + np.sqrt(1 - 0.94 ** 2) * np.eye(16)[1]
+    rows = [(i, ((first, second, -first)[i // 12] + random.normal(size=16) * 1e-4).tolist(), 0) for i in range(36)]
+    found = near_vector_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted(map(tuple, found.collect())) == [(i, 23, 0) if i < 24 else (i, 11, 24) for i in range(36)]
