@@ -164,27 +164,30 @@ def _join_saturated(units: DataFrame, lists: DataFrame, components: DataFrame, s
 
 
 def _recall(units: DataFrame, components: DataFrame) -> float:
-    """Share of the audited vectors' links whose two ends were joined, against a comparison with every row."""
+    """Share of an audited vector's links whose two ends were joined, against a comparison with every row.
+
+    This is the mean over the audited vectors that have links, so a large group
+    does not hide what small ones have lost.
+    """
     sample = units.join(components.select(F.col("id").alias("vec_id"), "component"), "vec_id", "left").select(
         "*", F.coalesce("component", "vec_id").alias("part")).orderBy(F.xxhash64("vec_id")).limit(AUDITED).toPandas()
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            joined = total = 0
             sizes = batch["unit"].map(len)
             for (label, size), rows in batch.groupby(["label", sizes]):
                 asked = sample[(sample["label"] == label) & (sample["unit"].map(len) == size)]
                 if len(asked):
                     linked = _units(asked["unit"]) @ _units(rows["unit"]).T >= LEAST_COSINE
                     linked &= asked["vec_id"].to_numpy()[:, None] != rows["vec_id"].to_numpy()
-                    total += int(linked.sum())
-                    joined += int((linked & (asked["part"].to_numpy()[:, None] == rows["part"].to_numpy())).sum())
-            yield pd.DataFrame({"joined": [joined], "total": [total]})
+                    joined = linked & (asked["part"].to_numpy()[:, None] == rows["part"].to_numpy())
+                    yield pd.DataFrame({"vec_id": asked["vec_id"], "joined": joined.sum(axis=1), "total": linked.sum(axis=1)})
 
     placed = units.join(components.withColumnRenamed("id", "vec_id"), "vec_id", "left").select(
         "vec_id", "label", "unit", F.coalesce("component", "vec_id").alias("part"))
-    found = placed.mapInPandas(links, "joined long, total long").agg(F.sum("joined"), F.sum("total")).first()
-    return found[0] / found[1] if found[1] else 1.0
+    found = placed.mapInPandas(links, "vec_id long, joined long, total long").where("total > 0").groupBy("vec_id").agg(
+        (F.sum("joined") / F.sum("total")).alias("share")).agg(F.avg("share")).first()[0]
+    return 1.0 if found is None else found
 
 
 def _count_links(group: pd.DataFrame) -> pd.DataFrame:

@@ -1,6 +1,6 @@
 import numpy as np
 
-from reelhouse.llm.near_vectors import near_vector_components
+from reelhouse.llm.near_vectors import LEAST_RECALL, _recall, near_vector_components, unit_vectors
 
 
 def test_links_equal_brute_force(spark):
@@ -30,3 +30,12 @@ def test_groups_larger_than_a_neighbour_list_are_joined(spark):
     rows = [(i, ((first, second, -first)[i // 12] + random.normal(size=16) * 1e-4).tolist(), 0) for i in range(36)]
     found = near_vector_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
     assert sorted(map(tuple, found.collect())) == [(i, 23, 0) if i < 24 else (i, 11, 24) for i in range(36)]
+
+
+def test_a_large_group_does_not_hide_lost_pairs(spark):
+    axes = np.eye(16)
+    rows = [(i, axes[0 if i < 100 else 1 + (i - 100) // 2].tolist(), 0) for i in range(110)]
+    units = unit_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    components = spark.createDataFrame([(i, 0) for i in range(100)], "id long, component long")
+    assert _recall(units, components) == 100 / 110 < LEAST_RECALL
+    assert _recall(units.where("vec_id < 100"), components) == 1 == _recall(units.limit(0), components)
