@@ -164,6 +164,29 @@ def _band_links(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"])
 
 
+def with_row_ids(documents: DataFrame) -> tuple[DataFrame, int]:
+    """Add ``row_id``: the ``doc_id``, or for a row without one a number of its own above all ids.
+
+    Also returns the first number that stands for a missing id.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    top, missing = documents.agg(F.max(doc_id), F.count_if(doc_id.isNull())).first()
+    first = 0 if top is None else top + 1
+    numbered = documents.withColumn("row_id", doc_id)
+    if missing:
+        numbered = numbered.where("row_id is not null").unionByName(materialize(documents.where(doc_id.isNull()).withColumn(
+            "row_id", F.monotonically_increasing_id() + F.lit(first)), "rows_without_id"))
+    return numbered, first
+
+
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest id, or any if none has an id."""
+    numbered, _ = with_row_ids(documents)
+    found = near_duplicate_components(numbered.select(F.col("row_id").alias("doc_id"), "text"))
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
+    return numbered.join(kept, "row_id", "left_semi").select(documents.columns)
+
+
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
     """Each document's number of shingles and the smallest id it is linked to, directly or not.
 
@@ -177,7 +200,7 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
         _sketch, "doc_id long, n_shingles long, content long, registers binary, bands array<long>"), "sketches")
     key = ["n_shingles", "content"]
     classes = materialize(sketched.where("n_shingles > 0").groupBy(*key).agg(
-        F.min(F.struct("doc_id", "registers", "bands")).alias("c")).select(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "registers", "bands")).alias("c")).select(
         F.col("c.doc_id").alias("id"), *key, "c.registers", "c.bands"), "sketch_classes")
 
     banded = classes.select("id", F.explode("bands").alias("band"))
@@ -220,6 +243,11 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of near-duplicate documents, of which the one with the smallest id is kept."""
-    found = near_duplicate_components(read_table(spark, tables_dir, "documents"))
-    return found.withColumn("kept", F.expr("doc_id = component_id"))
+    """Groups of near-duplicate documents, of which the one with the smallest id is kept.
+
+    Documents without an id take part; a group in which none has one has a null ``component_id``.
+    """
+    numbered, first = with_row_ids(read_table(spark, tables_dir, "documents"))
+    found = near_duplicate_components(numbered.select(F.col("row_id").alias("doc_id"), "text"))
+    known = [F.when(F.col(c) < first, F.col(c)).alias(c) for c in ("doc_id", "component_id")]
+    return found.select(known[0], "n_shingles", known[1], F.expr("doc_id = component_id").alias("kept"))

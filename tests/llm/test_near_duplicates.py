@@ -43,3 +43,13 @@ def test_large_bands_are_compared_in_blocks(texts, words, monkeypatch):
 
 def test_empty_table(texts):
     assert near_duplicates.near_duplicate_components(texts([])).count() == 0
+
+
+def test_documents_without_an_id_are_kept_unless_they_are_copies(texts, words):
+    copied, lone, clean = words(50, 1), words(50, 2), words(50, 3)
+    rows = [(None, copied), (5, copied), (4, copied), (None, lone), (None, lone + " end"), (None, None), (7, clean)]
+    kept = near_duplicates.without_near_duplicates(texts(rows)).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:99]) for r in kept) == sorted(
+        [(4, copied[:99]), (0, lone[:99]), (0, ""), (7, clean[:99])])
+    found = near_duplicates.near_duplicate_components(texts(rows[:3])).collect()
+    assert {r.component_id for r in found} == {4}
