@@ -90,10 +90,11 @@ def phrases(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray,
     reach = size - width
     around = ~window_minimum(np.pad(~least, reach, constant_values=~np.uint64(0)), reach + 1)
     triggers = np.flatnonzero(trigger == around)
-    twice = triggers[1:][(np.diff(triggers) <= reach) & (trigger[triggers[1:]] == trigger[triggers[:-1]])]
+    # Equal triggers belong to one phrase as long as no string between them misses both.
+    twice = triggers[1:][(np.diff(triggers) <= reach + 1) & (trigger[triggers[1:]] == trigger[triggers[:-1]])]
     inner = np.zeros(len(first), bool)
     begins = np.concatenate(([0], ends))[np.searchsorted(ends, twice, side="right")]
-    both = np.minimum(np.maximum(twice - reach, begins), len(least) - 1)  # first string that holds both
+    both = np.minimum(np.maximum(twice - reach, begins), len(least) - 1)  # first string after the one trigger that holds the other
     inner[np.searchsorted(first, both, side="right") - 1] = True
     kept = inside[first]
     return text[first][kept], first[kept], count[kept], least[first][kept], content[kept], inner[kept]

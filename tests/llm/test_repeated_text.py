@@ -27,6 +27,7 @@ def test_removes_exactly_what_brute_force_does(texts, words):
         (1, words(80, 2) + passage + words(50, 3)), (2, words(20, 4) + " é" + passage), (3, passage[:199]),
         (4, passage[3:203]), (5, None), (6, ""), (7, "ab" * 300), (8, "x" * 700), (9, words(30, 9)), (9, words(30, 9)),
         (10, words(40, 10) + words(40, 10)), (11, "line of text\n" * 40), (12, "short"), (13, "short"),
+        *((20 + n, (words(40, n)[:n - 1] + "\n") * 20) for n in (168, 169, 170)),
     ]
     assert _left(texts(rows), 200) == _expected(rows, 200)
 
