@@ -1,10 +1,12 @@
 """Conversations rebuilt from messages that quote each other.
 
 A reply often carries what it answers as quoted lines: one ``>`` per level.
-Each run of quoted lines is parsed into one passage per level; a passage is
-normalised and hashed, and the hash is joined to the messages whose own words
-it repeats.  The nearest level gives the message replied to.  Following the
-replies back gives each message's conversation, and the quotes are dropped.
+Quoted lines are parsed into one passage per level.  Its pieces (lines, pairs
+of successive lines and the whole) are normalised and hashed, and the hashes
+are joined to those of the messages' own words, so a quoted part is found too.
+The nearest level that repeats a message gives the one replied to; of several,
+it is the one that shares most pieces.  Following the replies back gives each
+message's conversation, and the quotes are dropped.
 
 Everything is DataFrame expressions and joins.  Messages are reduced to one
 per hash before the join, so a greeting that thousands have sent joins once.
@@ -34,10 +36,14 @@ def _passage(lines: Column, level) -> Column:
     return F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n"))
 
 
-def _key(text: Column) -> Column:
-    """Hash of a passage without regard to case and white space; null if nothing is left."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
-    return F.when(plain != "", F.sha2(plain, 256))
+def _pieces(text: Column) -> Column:
+    """Hashes of a passage's lines, of each two successive ones and of the whole, without regard to case and white space."""
+    plain = F.transform(F.split(F.lower(text), "\n"), lambda line: F.trim(F.regexp_replace(line, r"\s+", " ")))
+    # The lines are bound once, as the only element of an array.
+    return F.flatten(F.transform(F.array(F.filter(plain, lambda line: line != "")), lambda lines: F.array_distinct(
+        F.transform(F.filter(F.concat(
+            lines, F.zip_with(lines, F.slice(lines, 2, F.size(lines)), lambda a, b: F.concat_ws(" ", a, b)),
+            F.array(F.array_join(lines, " "))), lambda piece: piece != ""), lambda piece: F.xxhash64(piece)))))
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
@@ -50,21 +56,34 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     ``depth`` the number of replies before it and ``text`` the message's own
     words.  Sorting a conversation by ``sent`` puts every message after the one
     it replies to.  A message that quotes nothing known begins a conversation.
-    A quote of words sent more than once in a thread refers to the first.
+    A quote of words sent more than once in a thread refers to the first;
+    messages with a null ``sent`` come last.
     Null texts count as empty; repeated rows count once.
     """
     parsed = materialize(messages.where("message_id is not null").select(
         "thread_id", "message_id", "sent", "author", _lines(F.col("text")).alias("lines")).dropDuplicates(
-        ["message_id"]).withColumn("own", _passage(F.col("lines"), 0)), "quoted_messages")
-    originals = parsed.withColumn("key", _key(F.col("own"))).where("key is not null").groupBy("thread_id", "key").agg(
-        F.min(F.struct("sent", "message_id")).alias("source"))
+        ["message_id"]).withColumn("own", _passage(F.col("lines"), 0)).withColumn(
+        "pieces", _pieces(F.col("own"))).withColumn(
+        "place", F.struct(F.col("sent").isNull().alias("undated"), "sent", "message_id")), "quoted_messages")
+    originals = parsed.select("thread_id", "place", F.explode("pieces").alias("key")).groupBy("thread_id", "key").agg(
+        F.min("place").alias("source"))
 
     levels = F.array_distinct(F.filter(F.transform("lines", lambda x: x["level"]), lambda level: level > 0))
-    quoted = parsed.select("thread_id", "message_id", "sent", "lines", F.explode(levels).alias("level")).select(
-        "thread_id", "message_id", "sent", "level", _key(_passage(F.col("lines"), F.col("level"))).alias("key"))
-    replies = quoted.join(originals, ["thread_id", "key"]).where(
-        F.struct("source.sent", "source.message_id") < F.struct("sent", "message_id")).groupBy("message_id").agg(
-        F.min_by("source.message_id", "level").alias("reply_to"))
+    quoted = materialize(parsed.select("thread_id", "message_id", "place", "lines", F.explode(levels).alias("level")).select(
+        "thread_id", "message_id", "place", "level", _pieces(_passage(F.col("lines"), F.col("level"))).alias("quote")),
+        "quotes")
+    sources = materialize(
+        quoted.select("thread_id", "message_id", "place", "level", F.explode("quote").alias("key"))
+        .join(originals, ["thread_id", "key"]).where("source < place").groupBy("message_id", "level").agg(
+            F.collect_set("source").alias("sources")).groupBy("message_id").agg(
+            F.min(F.struct("level", "sources")).alias("nearest")).select("message_id", "nearest.*"), "quote_sources")
+    several = sources.where(F.size("sources") > 1).join(quoted.select("message_id", "level", "quote"), [
+        "message_id", "level"]).select("message_id", "quote", F.explode("sources").alias("source"))
+    best = several.join(parsed.select(F.col("message_id").alias("other"), "pieces"), F.expr("source.message_id = other")).groupBy(
+        "message_id").agg(F.min(F.struct(-F.size(F.array_intersect("quote", "pieces")), "source")).alias("best"))
+    replies = sources.where(F.size("sources") == 1).select(
+        "message_id", F.col("sources")[0]["message_id"].alias("reply_to")).unionByName(
+        best.select("message_id", F.col("best.source.message_id").alias("reply_to")))
 
     linked = parsed.join(replies, "message_id", "left")
     # Each step doubles how far back a message has been followed.

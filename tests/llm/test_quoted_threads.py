@@ -17,3 +17,16 @@ def test_links_replies_and_drops_quotes(spark):
         "f": (None, "f", 0), "g": (None, "g", 0)}
     assert out["c"].text == "I can't come." and out["f"].text == ""
     assert link_quotes(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_links_quoted_parts_to_the_best_match(spark):
+    # Messages made up for the test.
+    rows = [
+        (1, "a", 1, "ann", "Hello all,\nthe hall is booked.\nWho brings chairs?"),
+        (1, "b", 2, "ben", "Hello all,\nthe hall is cold.\nWho brings a heater?"),
+        (1, "c", 3, "cat", "> Who brings chairs?\nI do."),
+        (1, "d", 4, "dan", "> Hello all,\n> the hall is cold.\n> Who brings a heater?\nNot me."),
+        (1, "e", 5, "eve", "> I do.\nThanks!\n> Who brings a heater?\n> the hall is cold.\nI have one."),
+        (1, "f", None, "fay", "> I have one.\nGood.")]
+    out = {r.message_id: r.reply_to for r in link_quotes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert out == {"a": None, "b": None, "c": "a", "d": "b", "e": "b", "f": "e"}
