@@ -22,9 +22,10 @@ from reelhouse.sources.tables import read_table
 from reelhouse.sources.workspace import ship_library
 
 # Elements whose content is never page text.
-RAW = ("script", "style", "noscript", "template", "textarea", "iframe", "svg", "math", "object", "title")
+RAW = ("script", "style", "noscript", "template", "textarea", "iframe", "svg", "object", "title",
+       "annotation", "annotation-xml")
 # Elements that never hold the article.
-ASIDE = frozenset(("head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "figcaption"))
+ASIDE = frozenset(("head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"))
 # Elements without an end tag.
 VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
                   "param", "source", "track", "wbr"))
@@ -47,7 +48,7 @@ ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|stor
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>" + "|".join(RAW) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>" + "|".join(RAW) + r")(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z))"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
     r"|<[!?/][^>]*>", re.I | re.S)
 _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -174,6 +175,10 @@ def main_text(source: str | None) -> str:
             if scores[n] >= max(10.0, scores[best] / 5) and dense < 0.3 \
                     or page.tag[n] == "p" and chars[n] > 80 and dense < 0.25:
                 kept.add(n)
+    article = [False] * size  # inside an element marked as the article, where lists of links are sources
+    for n in range(1, size):
+        article[n] = article[page.parent[n]] or page.tag[n] == "article" or page.tag[n] not in (
+            "html", "body", "main") and bool(page.names[n] and ARTICLE_NAMES.search(page.names[n]))
     out = []
     for node, text, linked in blocks:
         around = node
@@ -182,7 +187,7 @@ def main_text(source: str | None) -> str:
             around = page.parent[around]
             inside.append(around)
         menu = any(page.tag[n] in ("ul", "ol", "table", "dl") and links[n] > 0.8 * chars[n] for n in inside if n >= 0)
-        if around >= 0 and not (menu and linked):
+        if around >= 0 and (article[node] or not (menu and linked)):
             out.append(text)
     return "\n".join(out)
 

@@ -15,6 +15,12 @@ PARAGRAPH = "A paragraph of the story, with some commas, and enough words to cou
      f"{PARAGRAPH}\n{PARAGRAPH}"),
     (f"<div><ul><li><a href=a>One</a><li><a href=b>Two</a></ul><p>{PARAGRAPH}<p>Short end.</div>",
      f"{PARAGRAPH}\nShort end."),
+    (f"<article><p>{PARAGRAPH}<svg-icon name=a></svg-icon><svg/></p><p>{PARAGRAPH}</p><svg><text>no</text></svg></article>",
+     f"{PARAGRAPH}\n{PARAGRAPH}"),
+    (f"<article><p>{PARAGRAPH}</p><figure><img src=a><figcaption>A caption</figcaption></figure>"
+     "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p>"
+     "<h2>Sources</h2><ul><li><a href=a>One</a><li><a href=b>Two</a></ul></article>",
+     f"{PARAGRAPH}\nA caption\nSo x=2 holds.\nSources\nOne\nTwo"),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
