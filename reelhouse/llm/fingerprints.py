@@ -7,10 +7,11 @@ then holds only the digests that the texts do not share.  Cells with a single
 digest give it away, and taking it out of its other cells frees more
 (peeling), until all differing digests are known.
 
-If too many differ, the sketch is tried again larger: the digests are dealt
-by their next bits to eight sketches, and again where that does not suffice.
+If too many differ, the pair is tried again with larger sketches of the same
+digests, until all are known.
 
-Everything is a column expression or a window, so nothing leaves the JVM.
+Everything is a column expression, a window or an aggregate, so nothing leaves
+the JVM, and the cells of a pair stay in one partition while they are peeled.
 """
 
 from __future__ import annotations
@@ -21,28 +22,29 @@ from pyspark.sql import functions as F
 from reelhouse.sources.tables import read_table
 from reelhouse.sources.workspace import materialize
 
-TABLES, TABLE_CELLS = 3, 8
-CELLS = TABLES * TABLE_CELLS
-# A passage is part of a line: at least 100 characters, on to the next blank, at most 200.
-PASSAGE = r"[^\n]{100,199}?\s|[^\n]{1,200}"
+# Tables of a sketch, and the cells of each in a fingerprint.  The second attempt takes a cell or two
+# for each digest of both texts, and every further one GROWTH times as many.
+TABLES, TABLE_CELLS, GROWTH = 3, 8, 4
+# A passage is part of a line: at least 160 characters, on to the next blank, at most 320.
+PASSAGE = r"[^\n]{160,319}?\s|[^\n]{1,320}"
 # Texts shorter than this have few passages, so their words count too.
 SHORT_TEXT = 500
 # The low bits of a digest check the others, so that a combination of digests is not taken for one.
 CHECK_BITS = 24
 CHECK_MASK = (1 << CHECK_BITS) - 1
 # Tables are peeled in turn; what is left after so many turns needs a larger sketch.
-TURNS = 12
+TURNS = 9
+# What each text is compared with.
+PAIRS = ("edited", "next")
 
 
 def _check(digest: Column) -> Column:
     return F.xxhash64(F.shiftright(digest, CHECK_BITS)).bitwiseAND(F.lit(CHECK_MASK))
 
 
-def _cell(digest: Column, table: Column) -> Column:
-    """The cell of a digest in a table, counted over all tables."""
-    bits = F.shiftright(digest, CHECK_BITS).bitwiseAND(F.lit(0x1FF))
-    own = F.when(table == 0, bits).when(table == 1, F.shiftright(bits, 3)).otherwise(F.shiftright(bits, 6))
-    return table * TABLE_CELLS + own.bitwiseAND(F.lit(TABLE_CELLS - 1)).cast("int")
+def _place(digest: Column, table: int, size: Column) -> Column:
+    """The cell of a digest in one table of ``size`` cells, a power of two."""
+    return F.shiftright(F.xxhash64(digest), 20 * table).bitwiseAND(size - 1).cast("int")
 
 
 def digests(text: Column) -> Column:
@@ -53,35 +55,47 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(hashed, lambda h: h.bitwiseOR(_check(h))))
 
 
-def _combined(found: Column, cell: Column, start: Column) -> Column:
-    """``start`` XOR all digests that belong to a cell."""
-    table = F.floor(cell / TABLE_CELLS).cast("int")
-    return F.aggregate(found, start, lambda held, d: F.when(_cell(d, table) == cell, held.bitwiseXOR(d)).otherwise(held))
-
-
 def sketch(found: Column) -> Column:
-    """The cells of a set of digests."""
-    return F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda cell: _combined(found, cell, F.lit(0).cast("long")))
-
+    """The cells of a set of digests in a fingerprint, table by table."""
+    def cell(table: int, own: int) -> Column:
+        return F.aggregate(found, F.lit(0).cast("long"), lambda held, digest: F.when(
+            _place(digest, table, F.lit(TABLE_CELLS)) == own, held.bitwiseXOR(digest)).otherwise(held))
+    return F.array(*[cell(table, own) for table in range(TABLES) for own in range(TABLE_CELLS)])
 
-def differing(left: Column, right: Column) -> Column:
-    """How many digests only one of two sketches holds; null if there are too many to tell."""
-    def peel(state: Column, table: Column) -> Column:
-        single = F.filter(F.slice(state["cells"], table * TABLE_CELLS + 1, F.lit(TABLE_CELLS)),
-                          lambda c: (c != 0) & (_check(c) == c.bitwiseAND(F.lit(CHECK_MASK))))
-        cells = F.when(F.size(single) == 0, state["cells"]).otherwise(
-            F.transform(state["cells"], lambda c, cell: _combined(single, cell, c)))
-        return F.struct(cells.alias("cells"), (state["found"] + F.size(single)).alias("found"))
 
-    start = F.struct(F.zip_with(left, right, lambda a, b: a.bitwiseXOR(b)).alias("cells"), F.lit(0).alias("found"))
-    return F.aggregate(F.array(*[F.lit(turn % TABLES) for turn in range(TURNS)]), start, peel,
-                       lambda end: F.when(F.forall(end["cells"], lambda c: c == 0), end["found"]))
+def count_differing(cells: DataFrame) -> DataFrame:
+    """How many digests the difference of two sketches holds: ``row, pair, found``.
 
-
-def fingerprint(found: Column, cells: Column) -> Column:
-    """A fingerprint as text: the number of digests and the cells in hexadecimal."""
-    return F.concat_ws(":", F.size(found).cast("string"), F.array_join(
-        F.transform(cells, lambda c: F.lpad(F.hex(c), 16, "0")), ""))
+    ``cells`` holds the cells that are not empty (``row, pair, size, cell,
+    value``), dealt out by ``row`` and ``pair``; ``size`` is the number of cells
+    of a table.  ``found`` is null if digests are left that cannot be told apart.
+    """
+    keys, size = ["row", "pair", "size"], F.col("size")  # a column, so that all sizes share their compiled code
+    state = cells.withColumn("found", F.lit(0).cast("long"))
+    value = F.col("value")
+    single = (value != 0) & (_check(value) == value.bitwiseAND(F.lit(CHECK_MASK)))
+
+    def entry(cell: Column, value: Column, found: Column) -> Column:
+        return F.struct(cell.alias("cell"), value.alias("value"), found.alias("found"))
+
+    for turn in range(TURNS):
+        # A digest has one cell in each table, so none is found twice in a turn.  It leaves its
+        # cell, is taken out of its others, and counts in a place of its own.
+        table = turn % TABLES
+        others = [entry(t * size + _place(value, t, size), value, F.lit(0).cast("long"))
+                  for t in range(TABLES) if t != table]
+        found = entry(F.lit(-1), F.lit(0).cast("long"), F.lit(1).cast("long"))
+        state = state.select(*keys, F.inline(F.when(
+            single & (F.floor(F.col("cell") / size) == table), F.array(*others, found)).otherwise(
+            F.array(entry(F.col("cell"), value, F.col("found")))))).groupBy(*keys, "cell").agg(
+            F.bit_xor("value").alias("value"), F.sum("found").alias("found")).where("value <> 0 or found > 0")
+    return state.groupBy("row", "pair").agg(F.when(F.max(value != 0), None).otherwise(F.sum("found")).alias("found"))
+
+
+def fingerprint(version: str) -> Column:
+    """A version's fingerprint as text: the number of its digests and the cells in hexadecimal."""
+    return F.concat_ws(":", F.size(version).cast("string"), F.array_join(
+        F.transform(f"{version}_cells", lambda c: F.lpad(F.hex(c), 16, "0")), ""))
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
@@ -109,34 +123,36 @@ def with_next_text(documents: DataFrame) -> DataFrame:
         "doc_id", "text", "guest", F.lead("text").over(order).alias("next_text")).where("guest = 0").drop("guest")
 
 
-def _larger(pending: DataFrame, level: int) -> DataFrame:
-    """Deal the digests of each pair to eight sketches by their next bits."""
-    def part(column: str, which: Column) -> Column:
-        return F.filter(column, lambda d: F.shiftright(d, CHECK_BITS + 6 + 3 * level).bitwiseAND(F.lit(7)) == which)
-
-    parts = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.struct(
-        part("left", i).alias("left"), part("right", i).alias("right")))
-    return pending.select("row", "pair", F.inline(parts))
+def _differences(rows: DataFrame) -> DataFrame:
+    """Numbers of digests in which each row's text differs from its ``edited`` and its ``next`` one."""
+    # Peeling takes far longer than reading, so few bytes are worth a task: the number of partitions is held.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def pairs(*columns: Column) -> DataFrame:
+        return rows.select("row", F.inline(F.array(*columns))).repartition(partitions, "row", "pair")
 
-def _differences(pairs: DataFrame) -> DataFrame:
-    """Numbers of differing digests by ``row`` and ``pair``, from the digests ``left`` and ``right``."""
-    done, level = [], 0
+    cells = pairs(*[F.struct(F.lit(p).alias("pair"), F.zip_with(
+        "own_cells", f"{p}_cells", lambda a, b: a.bitwiseXOR(b)).alias("cells")) for p in PAIRS]).select(
+        "row", "pair", F.floor(F.size("cells") / TABLES).cast("int").alias("size"), F.posexplode("cells").alias("cell", "value"))
+    digests_of = pairs(*[F.struct(F.lit(p).alias("pair"), F.concat("own", p).alias("digests")) for p in PAIRS])
+    done, growth, size = [], 1, F.col("size")
     while True:
-        counted = pairs.where((F.size("left") > 0) | (F.size("right") > 0)).withColumn(
-            "found", differing(sketch(F.col("left")), sketch(F.col("right"))))
-        keep = [F.when(F.col("found").isNull(), F.col(c)).alias(c) for c in ("left", "right")]
-        counted = materialize(counted.select("row", "pair", "found", *keep), "fingerprint_differences")
-        done.append(counted.where("found is not null").select("row", "pair", "found"))
-        pending = counted.where("found is null")
+        counted = materialize(count_differing(cells.where("value <> 0")), "fingerprint_differences")
+        done.append(counted.where("found is not null"))
+        pending = counted.where("found is null").select("row", "pair")
         if pending.isEmpty():
             break
-        level += 1
-        pairs = _larger(pending, level)
+        enough = (F.pow(F.lit(2), F.ceil(F.log2(F.size("digests") / 1.5))) * growth).cast("int")
+        cells = digests_of.join(pending, ["row", "pair"]).select(
+            "row", "pair", enough.alias("size"), F.explode("digests").alias("digest")).select(
+            "row", "pair", "size", F.inline(F.array(*[F.struct(
+                (t * size + _place(F.col("digest"), t, size)).alias("cell"), F.col("digest").alias("value"))
+                for t in range(TABLES)]))).groupBy("row", "pair", "size", "cell").agg(F.bit_xor("value").alias("value"))
+        growth *= GROWTH
     found = done[0]
     for more in done[1:]:
         found = found.unionByName(more)
-    return found.groupBy("row").agg(*[F.sum(F.when(F.col("pair") == p, F.col("found"))).alias(p) for p in ("edited", "next")])
+    return found.groupBy("row").agg(*[F.sum(F.when(F.col("pair") == p, F.col("found"))).alias(f"of_{p}") for p in PAIRS])
 
 
 def compare_neighbours(documents: DataFrame) -> DataFrame:
@@ -156,20 +172,17 @@ def compare_neighbours(documents: DataFrame) -> DataFrame:
     cut = texts.select(
         "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), digests(F.col("text")).alias("own"),
         digests(F.col("edited_text")).alias("edited"), digests(F.col("next_text")).alias("next"))
-    rows = materialize(cut.withColumn("row", F.monotonically_increasing_id()), "fingerprint_digests")
-    pairs = F.array(*[F.struct(F.lit(p).alias("pair"), F.col("own").alias("left"), F.col(p).alias("right"))
-                      for p in ("edited", "next")])
-    found = _differences(rows.select("row", F.inline(pairs))).select(
-        "row", F.col("edited").alias("of_edited"), F.col("next").alias("of_next"))
+    rows = materialize(cut.select("*", *[sketch(F.col(c)).alias(f"{c}_cells") for c in ("own", *PAIRS)]).withColumn(
+        "row", F.monotonically_increasing_id()), "fingerprint_digests")
 
     def near(other: str) -> Column:
         both = F.size("own") + F.size(other)
         return F.when(both == 0, F.lit(1.0)).otherwise(1 - F.coalesce(f"of_{other}", F.lit(0)) / both)
 
-    return rows.join(found, "row", "left").select(
+    return rows.join(_differences(rows), "row", "left").select(
         "doc_id", "n_chars", "edited_sha256",
-        fingerprint(F.col("own"), sketch(F.col("own"))).alias("fingerprint"),
-        fingerprint(F.col("edited"), sketch(F.col("edited"))).alias("edited_fingerprint"),
+        fingerprint("own").alias("fingerprint"),
+        fingerprint("edited").alias("edited_fingerprint"),
         near("edited").alias("near_edited"), near("next").alias("near_next"))
 
 
