@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.dedupe import latest_by
+from reelhouse.operators.text_vectors import mean_elements
 
 
 def current_person_vectors(person_vectors: DataFrame) -> DataFrame:
@@ -25,9 +26,8 @@ def pooled_blocks(keyed_lists: DataFrame, key: str, current: DataFrame, dim: int
     precision and stored as float, and are not renormalised.
 
     Every key keeps a row through an outer explode, so one aggregation on
-    the key yields all blocks without joining back to the input.  A key's
-    group holds the vectors of one row's lists (one movie or one request),
-    so it stays small however large the table grows.
+    the key yields all blocks without joining back to the input.  Vectors are
+    summed element by element before the shuffle; no list of them is built.
     """
     pairs = F.array(*[F.struct(F.lit(role).alias("role"), F.col(col).alias("names"))
                       for role, col in roles])
@@ -37,22 +37,7 @@ def pooled_blocks(keyed_lists: DataFrame, key: str, current: DataFrame, dim: int
                              F.col("embedding").alias("_v"))
     joined = names.join(vectors, ["person_name", "role"], "left")
     grouped = joined.groupBy(key).agg(*[
-        F.collect_list(F.when(F.col("role") == role, F.col("_v"))).alias(f"_{role}")
+        mean_elements(F.when(F.col("role") == role, F.col("_v")), dim).alias(f"_{role}") for role, _ in roles])
+    return grouped.select(key, *[
+        F.transform(f"_{role}", lambda x: F.coalesce(x, F.lit(0.0)).cast("float")).alias(f"{role}_block")
         for role, _ in roles])
-    return grouped.select(key, *[mean_vector(F.col(f"_{role}"), dim).alias(f"{role}_block")
-                                 for role, _ in roles])
-
-
-def mean_vector(vectors: Column, dim: int) -> Column:
-    """Element-wise mean of a list of vectors in double precision, as ``dim`` floats.
-
-    An element missing from a shorter vector is skipped; an element no vector
-    has is 0, so an empty list gives zeros.
-    """
-    def element(i):
-        total = F.aggregate(vectors, F.lit(0.0).cast("double"),
-                            lambda acc, v: acc + F.coalesce(F.get(v, i).cast("double"), F.lit(0.0)))
-        count = F.aggregate(vectors, F.lit(0).cast("bigint"),
-                            lambda acc, v: acc + F.when(F.get(v, i).isNull(), 0).otherwise(1))
-        return F.when(count > 0, total / count).otherwise(F.lit(0.0))
-    return F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), element).cast("array<float>")

@@ -11,6 +11,7 @@ from reelhouse.operators import requests as rq
 from reelhouse.operators.title_search import title_search
 from reelhouse.operators.topk import blocked_cosine_topk
 from reelhouse.plans.features import query_vectors
+from reelhouse.plans.reencoding import recommend_by_titles
 from reelhouse.sources import spec as spec_io
 from reelhouse.sources import workspace
 from reelhouse.sources.tables import read_table
@@ -158,10 +159,12 @@ def recommend_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_by_text(spark: SparkSession, tables_dir: str, encoder=None) -> DataFrame:
     """For each free-text request, stored movies ranked by cosine to the encoded query text.
 
-    The text block of the stored vectors must come from the same encoder;
-    ``encoder`` defaults to the built-in hashed-words encoder of the spec's
-    text width.
+    The text blocks on both sides must come from the same encoder.  By default
+    the store is encoded anew with the delivered text encoder; name the
+    ``encoder`` that made the stored vectors to search those.
     """
+    if encoder is None:
+        return recommend_by_titles(spark, tables_dir)
     spec = _spec(spark, tables_dir)
     store = read_table(spark, tables_dir, "movie_store")
     queries = text_queries(read_table(spark, tables_dir, "rec_requests"), spec, encoder)
@@ -277,8 +280,8 @@ def vector_distance_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_requests(spark: SparkSession, tables_dir: str, encoder=None) -> DataFrame:
     """Every request of the log answered in one batch, one row per returned movie.
 
-    Text, attribute and similar-movie requests share one ranking pass; title
-    searches and detail lookups are answered beside them.  Columns:
+    Attribute and similar-movie requests share one ranking pass; text
+    requests, title searches and detail lookups are answered beside them.  Columns:
     request_id, kind, rank, id, tconst, title, year, genres, directors,
     actors, similarity (null for searches and lookups).
     """
@@ -286,9 +289,8 @@ def answer_requests(spark: SparkSession, tables_dir: str, encoder=None) -> DataF
     store = read_table(spark, tables_dir, "movie_store")
     req = read_table(spark, tables_dir, "rec_requests")
     queries = (similar_queries(req, store, spec.total_dim)
-               .unionByName(attribute_queries(req, spec, read_table(spark, tables_dir, "person_vectors")))
-               .unionByName(text_queries(req, spec, encoder)))
-    ranked = ranked_results(queries, store, spec.total_dim)
+               .unionByName(attribute_queries(req, spec, read_table(spark, tables_dir, "person_vectors"))))
+    ranked = ranked_results(queries, store, spec.total_dim).unionByName(recommend_by_text(spark, tables_dir, encoder))
     kinds = req.select("request_id", "kind")
     searched = search_titles(spark, tables_dir).withColumn("similarity", F.lit(None).cast("double"))
     details = movie_details(spark, tables_dir)

@@ -15,6 +15,7 @@ TABLE_NAMES = (
     "person_vectors",
     "vector_dump",
     "feature_spec",
+    "text_encoder",
     "rec_requests",
     "credit_links",
     "people_store",

@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ("title_basics", "title_crew", "title_principals", "name_basics", "catalog_feed",
-          "movie_store", "person_vectors", "vector_dump", "feature_spec", "rec_requests", "credit_links", "people_store")
+          "movie_store", "person_vectors", "vector_dump", "feature_spec", "rec_requests", "credit_links", "people_store",
+          "text_encoder")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
