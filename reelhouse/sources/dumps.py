@@ -3,6 +3,10 @@
 Columns are picked by header name, never by position, because the dumps
 may carry extra columns or a different column order.  Every field is read
 as text; an empty field or the missing mark becomes null.
+
+A line whose number of fields differs from the header's is broken: which of
+its fields is which cannot be told.  Such lines never reach a typed table;
+``broken_lines`` returns them for a quarantine table.
 """
 
 from __future__ import annotations
@@ -33,17 +37,36 @@ DUMPS = {
 }
 
 
+def _lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header's column names, and every other line that is not empty with its fields.
+
+    A line ends at a line feed, a carriage return or both; each file of a
+    folder begins with the header.
+    """
+    header = spark.read.options(**TSV_OPTIONS).csv(path).columns
+    lines = spark.read.text(path).select(F.col("value").alias("line")).where(
+        (F.col("line") != "") & (F.col("line") != "\t".join(header)))
+    return header, lines.withColumn("fields", F.split("line", "\t", -1))
+
+
+def broken_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each distinct line with too few or too many fields, unchanged, and how often it occurs."""
+    header, lines = _lines(spark, path)
+    n = F.size("fields")
+    return lines.where(n != len(header)).groupBy("line", n.alias("fields")).agg(F.count("*").alias("copies")).select(
+        "line", "fields", F.when(F.col("fields") < len(header), "too_few").otherwise("too_many").alias("reason"), "copies")
+
+
 def read_dump(spark: SparkSession, path: str, columns: tuple[str, ...],
               int_columns: tuple[str, ...] = ()) -> DataFrame:
-    """One dump file or folder, the named columns only, missing fields as null."""
-    raw = spark.read.options(**TSV_OPTIONS).csv(path)
-    present = set(raw.columns)
-    missing = [c for c in columns if c not in present]
+    """One dump file or folder, the named columns of its good lines only, missing fields as null."""
+    header, lines = _lines(spark, path)
+    missing = [c for c in columns if c not in header]
     if missing:
         raise ValueError(f"{path} lacks columns: {', '.join(missing)}")
-    return raw.select(*[
-        (null_if_missing(F.col(c)).try_cast("int") if c in int_columns else null_if_missing(F.col(c))).alias(c)
-        for c in columns])
+    good = lines.where(F.size("fields") == len(header))
+    fields = {c: null_if_missing(F.get("fields", F.lit(header.index(c)))) for c in columns}
+    return good.select(*[(f.try_cast("int") if c in int_columns else f).alias(c) for c, f in fields.items()])
 
 
 def read_dumps(spark: SparkSession, dumps_dir: str) -> dict[str, DataFrame]:

@@ -6,7 +6,8 @@ import tempfile
 import pytest
 
 from reelhouse.operators import catalog as cat
-from reelhouse.sources.dumps import read_dump, read_dumps
+from reelhouse.plans.dump_intake import quarantine_dump_lines
+from reelhouse.sources.dumps import DUMPS, read_dump, read_dumps
 
 
 def _write(folder, name, lines):
@@ -44,3 +45,18 @@ def test_dump_rules(spark):
     assert rows["tt2"]["directors"] == [] and rows["tt2"]["actors"] == ["Cy"] and rows["tt2"]["startYear"] == 0
     with pytest.raises(ValueError):
         read_dump(spark, os.path.join(folder, "title.crew.tsv"), ("tconst", "missing_column"))
+
+
+def test_broken_lines_are_quarantined(spark):
+    folder = tempfile.mkdtemp(prefix="dumps-")
+    for file, columns, _ in DUMPS.values():
+        _write(folder, file, ["\t".join(columns), "\t".join(["x1", *["1"] * (len(columns) - 1)])])
+    # Made-up crew lines: one short, one long and repeated, one broken by a line feed in a field, an empty one.
+    _write(folder, "title.crew.tsv", ["tconst\tdirectors\twriters", "tt1\tnm1\t\\N", "tt2\tnm1", 'tt3\t"nm1\t\tnm9',
+                                      "", 'tt3\t"nm1\t\tnm9', "tt4\tnm", "1\tnm2"])
+    found = quarantine_dump_lines(spark, folder)
+    assert sorted(map(tuple, found.collect())) == [
+        ("title_crew", "1\tnm2", 2, "too_few", 1), ("title_crew", "tt2\tnm1", 2, "too_few", 1),
+        ("title_crew", 'tt3\t"nm1\t\tnm9', 4, "too_many", 2), ("title_crew", "tt4\tnm", 2, "too_few", 1)]
+    crew = read_dumps(spark, folder)["title_crew"].collect()
+    assert [(r["tconst"], r["directors"], r["writers"]) for r in crew] == [("tt1", "nm1", None)]
