@@ -38,9 +38,13 @@ from reelhouse.sources.workspace import ship_library
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
-# Words whose ids a Python worker remembers in each of two generations; this
-# bounds its memory, not what is encoded.
-REMEMBERED = 300_000
+# Bytes, about, that a Python worker spends on remembered words and their ids in
+# each of two generations, and the longest word that it remembers.  These bound
+# its memory, not what is encoded.
+REMEMBERED_BYTES = 24_000_000
+LONGEST_REMEMBERED = 64
+# What remembering a word takes besides its characters and ids.
+_OVERHEAD = 190
 
 # A blank beside other white space: there a pre-token need not begin.
 _WIDE_SPACE = re.compile(r" \s|\s ")
@@ -146,8 +150,8 @@ class Encoder:
     """Encodes texts with one vocabulary.
 
     A text is cut at every single blank between two other characters, where a
-    pre-token always begins, and the ids of recent cuttings are remembered in
-    two generations of bounded size, so frequent words stay known.
+    pre-token always begins, and the ids of recent short cuttings are remembered
+    in two generations of bounded size, so frequent words stay known.
     """
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
@@ -156,28 +160,37 @@ class Encoder:
         self.rank_of = {t: i for i, t in enumerate(vocabulary.tokens)}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-
-    def _learn(self, cuttings: set[str]) -> None:
-        older, known = self.older, self.known
-        words: dict[str, bytes] = {}
-        fresh = []
+        self.held = 0
+
+    def _remember(self, word: str, ids: bytes) -> None:
+        if len(word) <= LONGEST_REMEMBERED and word not in self.known:
+            self.held += _OVERHEAD + len(word) + len(ids)
+            if self.held > REMEMBERED_BYTES:
+                self.known, self.older, self.held = {}, self.known, 0
+            self.known[word] = ids
+
+    def _ids(self, cuttings: set[str]) -> dict[str, bytes]:
+        """The ids of each cutting."""
+        found, parts_of = {}, {}
         for cutting in cuttings:
-            if cutting in older:
-                known[cutting] = older[cutting]
+            ids = self.known.get(cutting)
+            if ids is None and (ids := self.older.get(cutting)) is not None:
+                self._remember(cutting, ids)
+            if ids is None:
+                parts_of[cutting] = self.split(cutting)
             else:
-                fresh.append((cutting, parts := self.split(cutting)))
-                for word in parts:
-                    if (ids := known.get(word) or older.get(word)) is not None:
-                        words[word] = ids
-                    else:
-                        words.setdefault(word, b"")
+                found[cutting] = ids
+        words = {w: self.known.get(w) or self.older.get(w) or b"" for parts in parts_of.values() for w in parts}
         new = [w for w, ids in words.items() if not ids]
         raw = [w.encode("utf-8") for w in new]
         for word, data, rank in zip(new, raw, self.vocabulary.ranks(raw).tolist(), strict=True):
             ids = [rank] if rank >= 0 else merge_bytes(data, self.rank_of)
-            words[word] = known[word] = struct.pack(f"<{len(ids)}I", *ids)
-        for cutting, parts in fresh:
-            known[cutting] = b"".join([words[w] for w in parts])
+            words[word] = struct.pack(f"<{len(ids)}I", *ids)
+            self._remember(word, words[word])
+        for cutting, parts in parts_of.items():
+            found[cutting] = b"".join([words[w] for w in parts])
+            self._remember(cutting, found[cutting])
+        return found
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of a text; none for a null or empty text."""
@@ -188,11 +201,7 @@ class Encoder:
         else:
             first, *rest = text.split(" ")
             cuttings = [first, *[" " + part for part in rest]]
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        if missing := set(cuttings).difference(self.known):
-            self._learn(missing)
-        return b"".join(map(self.known.__getitem__, cuttings))
+        return b"".join(map(self._ids(set(cuttings)).__getitem__, cuttings))
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> list[bytes]:

@@ -180,11 +180,22 @@ def with_row_ids(documents: DataFrame) -> tuple[DataFrame, int]:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id, or any if none has an id."""
-    numbered, _ = with_row_ids(documents)
-    found = near_duplicate_components(numbered.select(F.col("row_id").alias("doc_id"), "text"))
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
-    return numbered.join(kept, "row_id", "left_semi").select(documents.columns)
+    """One document of each group of near duplicates: one with the smallest id, or any if none has an id.
+
+    Rows are told apart by their id and text, so different texts under one id
+    are different documents, and of rows that repeat both one stays.
+    """
+    key = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text").alias("key")
+    found = near_duplicate_components(documents.select(key, "text").withColumnRenamed("key", "doc_id")).select(
+        F.col("doc_id").alias("key"), "component_id").distinct()
+    rows = documents.select(key, "doc_id").groupBy("key").agg(F.count("*").alias("copies"), F.first("doc_id").alias("doc_id"))
+    kept = materialize(rows.join(found, "key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key", "copies")).alias("best")).select("best.key", "best.copies"),
+        "kept_documents")
+    left = documents.select(F.struct("*").alias("row"), key).join(kept, "key")
+    once = left.where("copies = 1").select("key", "row")
+    repeated = left.where("copies > 1").groupBy("key").agg(F.first("row").alias("row"))
+    return once.unionByName(repeated).select("row.*")
 
 
 def near_duplicate_components(documents: DataFrame) -> DataFrame:

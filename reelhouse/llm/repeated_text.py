@@ -237,7 +237,7 @@ def without_repeats(documents: DataFrame, size: int = REPEATED_BYTES) -> DataFra
         "doc_id", F.hash("text").alias("version"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"),
         F.struct(*[c for c in documents.columns if c not in ("kept", "removed", "text")]).alias("row"))
     spans = repeated_spans(keyed.select("doc_id", "version", "data"), size).groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("begin", "end")).alias("spans"))
+        F.collect_set(F.struct("begin", "end")).alias("spans"))  # equal rows find the same spans
     remove = F.pandas_udf(_remove, "kept binary, removed array<struct<begin:int,end:int>>")
     joined = keyed.alias("k").join(spans.alias("s"), F.expr("k.doc_id <=> s.doc_id and k.version = s.version"), "left")
     out = joined.select("row", "data", remove("data", "spans").alias("cut"))

@@ -159,7 +159,7 @@ class ClauseScorer:
             start = end - length + 1
             if start < done or (start and low[start - 1].isalpha()):
                 continue
-            a = max(low.rfind(mark, 0, start) for mark in ".!?;:\n|") + 1
+            a = max(low.rfind(mark, max(done, 0), start) for mark in ".!?;:\n|") + 1  # ``done`` is a mark itself
             stop = _CLAUSE_END.search(low, end)
             done = stop.start() if stop else len(low)
             weight = self.clause(low[a:done])
