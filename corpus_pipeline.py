@@ -17,19 +17,21 @@ from reelhouse.sources.workspace import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model trained on the labelled ones scores as toxic."""
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")  # whatever the columns of a row are called, they stay
+    return toxicity.score_toxicity(rows, model).where("toxicity < 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates."""
+    """Keep one document, one with the smallest id, of each group of near duplicates."""
     return near_duplicates.without_near_duplicates(docs)
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 200 bytes that occur more than once; characters cut in half go too."""
-    cut = repeated_text.without_repeats(docs)
-    return cut.withColumn("text", repeated_text.as_text("kept")).withColumn(
-        "n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = repeated_text.without_repeats(docs.select("doc_id", "text", F.struct("*").alias("row"))).select(
+        "row", repeated_text.as_text("kept").alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.select(*[changed.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
