@@ -38,12 +38,22 @@ BLOCK = frozenset((
 # An opening tag on the left ends the open elements on the right.
 IMPLIED_END = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
                "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
+# Reader comments are never the article, however long they are.
+COMMENT_WORDS = frozenset(("comment", "comments", "disqus", "replies"))
 # Words in a class, id or role that mark what is not the article.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|cookies?|"
-    r"complementary|contentinfo|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|"
-    r"notices?|notification|pager|pagination|popup|promo|promoted|promotion|related|replies|share|"
-    r"sharing|sidebar|social|sponsor|sponsored|subscribe|subscription|toolbar|widget)(?:$|[\s_-]|\d)", re.I)
+ASIDE_WORDS = COMMENT_WORDS | frozenset((
+    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
+    "complementary", "contentinfo", "cookie", "cookies", "footer", "masthead", "menu", "modal", "nav", "navbar",
+    "navigation", "newsletter", "notice", "notices", "notification", "pager", "pagination", "popup", "promo",
+    "promoted", "promotion", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
+    "subscription", "toolbar", "widget"))
+# Words that may stand beside them in one name: "site-footer" marks an aside, "no-sidebar" does not.
+NEUTRAL_WORDS = frozenset((
+    "area", "bar", "block", "bottom", "box", "buttons", "consent", "container", "form", "global", "inner", "item",
+    "items", "left", "links", "list", "main", "outer", "page", "posts", "primary", "right", "secondary", "section",
+    "site", "the", "thread", "top", "unit", "wrap", "wrapper"))
+# Elements that are text themselves, whatever they are called.
+TEXT_TAGS = frozenset(("html", "body", "main", "article", "p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"))
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story|text|body)(?:$|[\s_-])", re.I)
 
 _MARKUP = re.compile(
@@ -51,15 +61,30 @@ _MARKUP = re.compile(
     r"|<(?P<raw>" + "|".join(RAW) + r")(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z))"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
     r"|<[!?/][^>]*>", re.I | re.S)
-_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"(?<![\w-])(?:hidden(?![\w-])|aria-hidden\s*=\s*[\"']?true|style\s*=\s*[\"'][^\"']*display\s*:\s*none)", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|entry|post|story)(?:$|[\s_-])", re.I)
+_SEPARATOR = re.compile(r"[_\-\d]+")
+
+
+def _attributes(attrs: str) -> dict[str, str]:
+    return {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attrs)}
+
+
+def _marks(names: str, words: frozenset[str]) -> bool:
+    """Whether a whole name is made of the given words, at least one, and neutral ones."""
+    for name in names.lower().split():
+        parts = {w for w in _SEPARATOR.split(name) if w}
+        if parts & words and parts <= words | ASIDE_WORDS | NEUTRAL_WORDS:
+            return True
+    return False
 
 
 class _Page:
     """Elements by number (parents before children) and the page's blocks of text in order."""
 
     def __init__(self, source: str):
-        self.parent, self.tag, self.names, self.aside = [-1], ["#page"], [""], [False]
+        self.parent, self.tag, self.names = [-1], ["#page"], [""]
+        self._never, self._unlikely = [False], [False]  # no article for certain, or by its name only
         self.blocks: list[tuple[int, str, int]] = []  # (element, text, characters of link text)
         self._stack, self._pieces, self._links, self._in_link = [0], [], 0, 0
         at = 0
@@ -75,6 +100,20 @@ class _Page:
                     self._open(tag, m["attrs"])
         self._text(source[at:])
         self._end_block()
+        self.aside = self._asides()
+
+    def _asides(self) -> list[bool]:
+        """Which elements are not the article; a name does not count where most of the page's text is inside."""
+        chars = [0] * len(self.tag)
+        for node, text, _ in self.blocks:
+            chars[node] += len(text)
+        for node in range(len(self.tag) - 1, 0, -1):
+            chars[self.parent[node]] += chars[node]
+        aside = [False] * len(self.tag)
+        for node in range(1, len(self.tag)):
+            aside[node] = aside[self.parent[node]] or self._never[node] or (
+                self._unlikely[node] and 2 * chars[node] <= chars[0])
+        return aside
 
     def _text(self, raw: str) -> None:
         text = html.unescape(raw) if "&" in raw else raw
@@ -110,15 +149,19 @@ class _Page:
                     break
         if tag in VOID or attrs.rstrip().endswith("/") and tag not in BLOCK:
             return
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attrs)) if attrs.strip() else ""
-        above = self._stack[-1]
-        self.parent.append(above)
+        given = _attributes(attrs) if attrs.strip() else {}
+        names = " ".join(given[a] for a in ("class", "id", "role") if a in given)
+        inside = any(self.tag[n] == "article" or self.names[n] and _ARTICLE.search(self.names[n]) for n in self._stack[1:])
+        self.parent.append(self._stack[-1])
         self.tag.append(tag)
         self.names.append(names)
-        self.aside.append(self.aside[above] or tag in ASIDE
-                          or tag not in ("html", "body", "main") and bool(ASIDE_NAMES.search(names))
-                          or tag == "header" and "article" not in (self.tag[n] for n in self._stack)
-                          or bool(attrs and _HIDDEN.search(attrs)))
+        self._never.append(
+            tag in ASIDE or tag == "header" and not inside or "hidden" in given
+            or given.get("aria-hidden", "").lower() == "true"
+            or "display:none" in given.get("style", "").replace(" ", "").lower()
+            or tag not in TEXT_TAGS and _marks(names, COMMENT_WORDS))
+        self._unlikely.append(tag not in TEXT_TAGS and (
+            _marks(names, ASIDE_WORDS) or not inside and _marks(names, frozenset(("header",)))))
         self._stack.append(len(self.tag) - 1)
         self._in_link += tag == "a"
 
