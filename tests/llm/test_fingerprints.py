@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.llm.fingerprints import (
-    EDITED_TEXTS_SQL, compare_neighbours, differing, digests, fingerprint_documents, sketch)
+    EDITED_TEXTS_SQL, compare_neighbours, count_differing, digests, fingerprint_documents, sketch)
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
@@ -33,12 +33,15 @@ def test_peeling_counts_every_difference(spark):
     lines = lambda n: "\n".join(f"line {random.integers(1 << 40)} of a long enough text" * 3 for _ in range(n))
     shared = lines(30)
     pairs = [(shared, shared), (shared, ""), ("", ""), (shared + "\n" + lines(3), shared), (shared, shared + "\n" + lines(1))]
-    table = spark.createDataFrame(pairs, "a string, b string").select(
-        digests(F.col("a")).alias("a"), digests(F.col("b")).alias("b"))
-    found = table.select(F.size(F.array_except("a", "b")) + F.size(F.array_except("b", "a")),
-                         differing(sketch(F.col("a")), sketch(F.col("b")))).collect()
-    assert [got for _, got in found if got is not None] == [want for want, got in found if got is not None]
-    assert [found[i][1] is not None for i in range(5)] == [True, False, True, True, True]
+    table = spark.createDataFrame([(i, "next", *p) for i, p in enumerate(pairs)], "row long, pair string, a string, b string").select(
+        "row", "pair", digests(F.col("a")).alias("a"), digests(F.col("b")).alias("b"))
+    want = {r[0]: r[1] for r in table.select(
+        "row", F.size(F.array_except("a", "b")) + F.size(F.array_except("b", "a"))).collect()}
+    cells = table.select("row", "pair", F.lit(8).alias("size"), F.posexplode(F.zip_with(
+        sketch(F.col("a")), sketch(F.col("b")), lambda a, b: a.bitwiseXOR(b))).alias("cell", "value")).where("value <> 0")
+    found = {r["row"]: r["found"] for r in count_differing(cells).collect()}
+    # Equal sketches leave no cells; thirty lines are too many for a small sketch.
+    assert found.keys() == {1, 3, 4} and found[1] is None and found[3] == want[3] and found[4] == want[4]
 
 
 def test_neighbours_of_odd_rows(spark, words):
