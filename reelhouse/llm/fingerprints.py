@@ -55,12 +55,16 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(hashed, lambda h: h.bitwiseOR(_check(h))))
 
 
-def sketch(found: Column) -> Column:
-    """The cells of a set of digests in a fingerprint, table by table."""
-    def cell(table: int, own: int) -> Column:
-        return F.aggregate(found, F.lit(0).cast("long"), lambda held, digest: F.when(
-            _place(digest, table, F.lit(TABLE_CELLS)) == own, held.bitwiseXOR(digest)).otherwise(held))
-    return F.array(*[cell(table, own) for table in range(TABLES) for own in range(TABLE_CELLS)])
+def sketches(digests: DataFrame, *keys: str) -> DataFrame:
+    """The fingerprint cells of each set of digests, table by table: ``keys, cells``.
+
+    ``digests`` holds one row for each ``digest`` of a set; sets without digests have no row here.
+    """
+    placed = digests.select(*keys, "digest", *[
+        _place(F.col("digest"), table, F.lit(TABLE_CELLS)).alias(f"place_{table}") for table in range(TABLES)])
+    return placed.groupBy(*keys).agg(F.array(*[
+        F.coalesce(F.bit_xor(F.when(F.col(f"place_{table}") == own, F.col("digest"))), F.lit(0).cast("long"))
+        for table in range(TABLES) for own in range(TABLE_CELLS)]).alias("cells"))
 
 
 def count_differing(cells: DataFrame) -> DataFrame:
@@ -75,31 +79,32 @@ def count_differing(cells: DataFrame) -> DataFrame:
     value = F.col("value")
     single = (value != 0) & (_check(value) == value.bitwiseAND(F.lit(CHECK_MASK)))
 
-    def entry(cell: Column, value: Column, found: Column) -> Column:
-        return F.struct(cell.alias("cell"), value.alias("value"), found.alias("found"))
-
     for turn in range(TURNS):
         # A digest has one cell in each table, so none is found twice in a turn.  It leaves its
-        # cell, is taken out of its others, and counts in a place of its own.
+        # cell, is taken out of its two others, and counts in a place of its own.
         table = turn % TABLES
-        others = [entry(t * size + _place(value, t, size), value, F.lit(0).cast("long"))
-                  for t in range(TABLES) if t != table]
-        found = entry(F.lit(-1), F.lit(0).cast("long"), F.lit(1).cast("long"))
-        state = state.select(*keys, F.inline(F.when(
-            single & (F.floor(F.col("cell") / size) == table), F.array(*others, found)).otherwise(
-            F.array(entry(F.col("cell"), value, F.col("found")))))).groupBy(*keys, "cell").agg(
+        first, second = (t * size + _place(value, t, size) for t in range(TABLES) if t != table)
+        alone, part = F.col("alone"), F.col("part")
+        state = state.select("*", (single & (F.floor(F.col("cell") / size) == table)).alias("alone")).select(
+            "*", F.explode(F.when(alone, F.lit([0, 1, 2])).otherwise(F.lit([0]))).alias("part")).select(
+            *keys,
+            F.when(~alone, F.col("cell")).when(part == 0, first).when(part == 1, second).otherwise(-1).alias("cell"),
+            F.when(alone & (part == 2), 0).otherwise(value).alias("value"),
+            F.when(~alone, F.col("found")).when(part == 2, 1).otherwise(0).alias("found"),
+        ).groupBy(*keys, "cell").agg(
             F.bit_xor("value").alias("value"), F.sum("found").alias("found")).where("value <> 0 or found > 0")
     return state.groupBy("row", "pair").agg(F.when(F.max(value != 0), None).otherwise(F.sum("found")).alias("found"))
 
 
-def fingerprint(version: str) -> Column:
-    """A version's fingerprint as text: the number of its digests and the cells in hexadecimal."""
-    return F.concat_ws(":", F.size(version).cast("string"), F.array_join(
-        F.transform(f"{version}_cells", lambda c: F.lpad(F.hex(c), 16, "0")), ""))
+def fingerprint(digests: Column, cells: Column) -> Column:
+    """A fingerprint as text: the number of digests and the cells in hexadecimal."""
+    empty = F.array_repeat(F.lit(0).cast("long"), TABLES * TABLE_CELLS)
+    return F.concat_ws(":", F.size(digests).cast("string"), F.array_join(
+        F.transform(F.coalesce(cells, empty), lambda c: F.lpad(F.hex(c), 16, "0")), ""))
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
-    """``doc_id, text, next_text``: every text with that of the next higher id; the last has the first's.
+    """``doc_id, text, own, next_text, next``: every text and its digests with those of the next higher id; the last has the first's.
 
     Documents are dealt out by ranges of their ids, so that neighbours meet in
     one task; the first one of each range also goes to the range before.
@@ -115,25 +120,31 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(ranges.bit_length() + 1))])
     found = F.aggregate(steps, F.lit(-1), lambda at, step: F.when(
         F.get("bounds", at + step) <= F.col("place"), at + step).otherwise(at))
-    dealt = texts.withColumn("bounds", bounds).withColumn("own", found)
+    dealt = texts.withColumn("own_digests", digests(F.col("text"))).withColumn("bounds", bounds).withColumn("own", found)
     before = F.when(F.col("own") == 0, F.size("bounds") - 1).otherwise(F.col("own") - 1)
     ranges_of = F.when(F.col("place") == F.get("bounds", F.col("own")), F.array("own", before)).otherwise(F.array("own"))
     order = Window.partitionBy("range").orderBy("guest", "place", F.xxhash64("text"))
-    return dealt.select("doc_id", "place", "text", F.posexplode(ranges_of).alias("guest", "range")).select(
-        "doc_id", "text", "guest", F.lead("text").over(order).alias("next_text")).where("guest = 0").drop("guest")
+    return dealt.select("doc_id", "place", "text", "own_digests", F.posexplode(ranges_of).alias("guest", "range")).select(
+        "doc_id", "text", F.col("own_digests").alias("own"), "guest", F.lead("text").over(order).alias("next_text"),
+        F.lead("own_digests").over(order).alias("next")).where("guest = 0").drop("guest")
 
 
-def _differences(rows: DataFrame) -> DataFrame:
-    """Numbers of digests in which each row's text differs from its ``edited`` and its ``next`` one."""
+def _differences(rows: DataFrame, cells_of: DataFrame) -> DataFrame:
+    """Numbers of digests in which each row's text differs from its ``edited`` and its ``next`` one.
+
+    ``cells_of`` holds the fingerprint cells of each ``row`` and ``version``.
+    """
     # Peeling takes far longer than reading, so few bytes are worth a task: the number of partitions is held.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pairs(*columns: Column) -> DataFrame:
         return rows.select("row", F.inline(F.array(*columns))).repartition(partitions, "row", "pair")
 
-    cells = pairs(*[F.struct(F.lit(p).alias("pair"), F.zip_with(
-        "own_cells", f"{p}_cells", lambda a, b: a.bitwiseXOR(b)).alias("cells")) for p in PAIRS]).select(
-        "row", "pair", F.floor(F.size("cells") / TABLES).cast("int").alias("size"), F.posexplode("cells").alias("cell", "value"))
+    # One sketch subtracted from another: the text's own cells go to both pairs.
+    of_pair = F.when(F.col("version") == "own", F.lit(list(PAIRS))).otherwise(F.array("version"))
+    cells = cells_of.select("row", F.explode(of_pair).alias("pair"), "cells").repartition(partitions, "row", "pair").select(
+        "row", "pair", F.floor(F.size("cells") / TABLES).cast("int").alias("size"), F.posexplode("cells").alias("cell", "value")).groupBy(
+        "row", "pair", "size", "cell").agg(F.bit_xor("value").alias("value"))
     digests_of = pairs(*[F.struct(F.lit(p).alias("pair"), F.concat("own", p).alias("digests")) for p in PAIRS])
     done, growth, size = [], 1, F.col("size")
     while True:
@@ -167,22 +178,27 @@ def compare_neighbours(documents: DataFrame) -> DataFrame:
     n = F.length("text")
     replaced = F.floor(n / 2).cast("int")
     texts = with_next_text(documents).select(
-        "doc_id", "text", "next_text", n.cast("long").alias("n_chars"),
+        "doc_id", "own", "next", n.cast("long").alias("n_chars"),
         F.concat(F.substr("text", F.lit(1), n - replaced), F.substr("next_text", F.lit(1), replaced)).alias("edited_text"))
-    cut = texts.select(
-        "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), digests(F.col("text")).alias("own"),
-        digests(F.col("edited_text")).alias("edited"), digests(F.col("next_text")).alias("next"))
-    rows = materialize(cut.select("*", *[sketch(F.col(c)).alias(f"{c}_cells") for c in ("own", *PAIRS)]).withColumn(
-        "row", F.monotonically_increasing_id()), "fingerprint_digests")
+    rows = materialize(texts.select(
+        "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "own",
+        digests(F.col("edited_text")).alias("edited"), "next", F.monotonically_increasing_id().alias("row")), "fingerprint_digests")
+    versions = F.array(*[F.struct(F.lit(v).alias("version"), F.col(v).alias("digests")) for v in ("own", *PAIRS)])
+    cells_of = materialize(sketches(rows.select("row", F.inline(versions)).select(
+        "row", "version", F.explode("digests").alias("digest")), "row", "version"), "fingerprint_cells")
 
     def near(other: str) -> Column:
         both = F.size("own") + F.size(other)
         return F.when(both == 0, F.lit(1.0)).otherwise(1 - F.coalesce(f"of_{other}", F.lit(0)) / both)
 
-    return rows.join(_differences(rows), "row", "left").select(
+    def cells(version: str) -> DataFrame:
+        return cells_of.where(F.col("version") == version).select("row", F.col("cells").alias(f"{version}_cells"))
+
+    return rows.join(_differences(rows, cells_of), "row", "left").join(cells("own"), "row", "left").join(
+        cells("edited"), "row", "left").select(
         "doc_id", "n_chars", "edited_sha256",
-        fingerprint("own").alias("fingerprint"),
-        fingerprint("edited").alias("edited_fingerprint"),
+        fingerprint(F.col("own"), F.col("own_cells")).alias("fingerprint"),
+        fingerprint(F.col("edited"), F.col("edited_cells")).alias("edited_fingerprint"),
         near("edited").alias("near_edited"), near("next").alias("near_next"))
 
 

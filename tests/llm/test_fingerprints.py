@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.llm.fingerprints import (
-    EDITED_TEXTS_SQL, compare_neighbours, count_differing, digests, fingerprint_documents, sketch)
+    EDITED_TEXTS_SQL, compare_neighbours, count_differing, digests, fingerprint_documents, sketches)
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
@@ -37,8 +37,9 @@ def test_peeling_counts_every_difference(spark):
         "row", "pair", digests(F.col("a")).alias("a"), digests(F.col("b")).alias("b"))
     want = {r[0]: r[1] for r in table.select(
         "row", F.size(F.array_except("a", "b")) + F.size(F.array_except("b", "a"))).collect()}
-    cells = table.select("row", "pair", F.lit(8).alias("size"), F.posexplode(F.zip_with(
-        sketch(F.col("a")), sketch(F.col("b")), lambda a, b: a.bitwiseXOR(b))).alias("cell", "value")).where("value <> 0")
+    both = table.select("row", "pair", F.explode(F.concat("a", "b")).alias("digest"))
+    cells = sketches(both, "row", "pair").select(
+        "row", "pair", (F.size("cells") / 3).cast("int").alias("size"), F.posexplode("cells").alias("cell", "value")).where("value <> 0")
     found = {r["row"]: r["found"] for r in count_differing(cells).collect()}
     # Equal sketches leave no cells; thirty lines are too many for a small sketch.
     assert found.keys() == {1, 3, 4} and found[1] is None and found[3] == want[3] and found[4] == want[4]
