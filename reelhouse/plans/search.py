@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions import features as feat
 from reelhouse.functions.encoders import default_encoder
 from reelhouse.operators import requests as rq
-from reelhouse.operators.title_search import title_search
+from reelhouse.operators.title_search import index_titles, title_search
 from reelhouse.operators.topk import blocked_cosine_topk
 from reelhouse.plans.features import query_vectors
 from reelhouse.plans.reencoding import recommend_by_titles
@@ -189,14 +189,21 @@ FROM rec_requests r JOIN movie_store m ON m.tconst = r.seed_tconst WHERE r.kind
 """
 
 
-def search_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every title-search request: case-insensitive pattern match, newest first, up to its limit."""
+def build_title_index(spark: SparkSession, tables_dir: str) -> str:
+    """Write the index that title searches read, and return its folder."""
+    return index_titles(read_table(spark, tables_dir, "movie_store").select("id", "tconst", *RESULT_PAYLOAD))
+
+
+def search_titles(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Every title-search request: case-insensitive pattern match, newest first, up to its limit.
+
+    ``index_dir`` names a stored index of the same store; without one, it is built first.
+    """
     req = rq.of_kind(read_table(spark, tables_dir, "rec_requests"), "search").where(
         F.col("query").isNotNull()).select(
         F.col("request_id").alias("qid"), F.col("query").alias("pattern"),
         rq.effective_limit(F.col("k")).alias("k")).where(F.col("k").isNotNull())
-    store = read_table(spark, tables_dir, "movie_store").where(F.col("primary_title").isNotNull())
-    hits = title_search(req, store.select("id", "tconst", *RESULT_PAYLOAD), RESULT_PAYLOAD)
+    hits = title_search(req, index_dir or build_title_index(spark, tables_dir), RESULT_PAYLOAD)
     return rq.result_rows(hits.withColumnRenamed("qid", "request_id")).select(
         "request_id", "rank", "id", "tconst", "title", "year", "genres", "directors", "actors")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import features as feat
 from reelhouse.operators import catalog as cat
-from reelhouse.operators.title_search import like_to_regex, simple_lower, title_search
+from reelhouse.operators.title_search import index_titles, like_to_regex, simple_lower, title_search
 from reelhouse.operators.topk import blocked_cosine_topk
 from reelhouse.plans.store_stats import genre_counts
 
@@ -102,21 +102,21 @@ def test_attribute_query_action(spark):
     assert blocked_cosine_topk(zero, items, single_cell=True).count() == 0
 
 
-@pytest.mark.parametrize("index_threshold", [None, 0, 100])
 @pytest.mark.parametrize("pattern,expected", [
     ("NIGHT", ["tt02", "tt01"]), ("n_ght", ["tt02", "tt01"]), ("%", ["tt02", "tt01", "tt03"]),
-    ("0\\% D", ["tt03"]), ("100\\", []), ("ight s", ["tt02"]),
+    ("0\\% D", ["tt03"]), ("100\\", []), ("ight s", ["tt02"]), ("", ["tt02", "tt01", "tt03"]), ("0", ["tt03"]), (None, []),
 ])
-def test_title_search_patterns(spark, pattern, expected, index_threshold):
+def test_title_search_patterns(spark, pattern, expected):
     store = _store_with_vectors(spark)
     req = spark.createDataFrame([(1, pattern, 10)], "qid long, pattern string, k int")
-    got = [r["tconst"] for r in title_search(req, store.select("id", "tconst", "primary_title", "start_year"),
-                                             index_threshold=index_threshold).orderBy("rank").collect()]
+    index = index_titles(store.select("id", "tconst", "primary_title", "start_year"))
+    got = [r["tconst"] for r in title_search(req, index).orderBy("rank").collect()]
     assert got == expected
 
 
-def test_pattern_helpers():
-    assert simple_lower("ΣΑΣ") == "σασ" and simple_lower("İ") == "i"
-    assert like_to_regex("a\\d_%").fullmatch("adxyz")
-    assert not like_to_regex("a\\%").search("ab")
-    assert np.isclose(1.0, 1.0)
+def test_pattern_helpers(spark):
+    row = spark.createDataFrame([("ΣΑΣ", "İ", "a\\d_%", "a\\%")], "greek string, dotted string, mixed string, escaped string").select(
+        simple_lower(F.col("greek")), simple_lower(F.col("dotted")),
+        F.rlike(F.lit("adxyz"), like_to_regex(F.col("mixed"))), F.rlike(F.lit("ab"), like_to_regex(F.col("escaped"))),
+        F.rlike(F.lit("a%b"), like_to_regex(F.col("escaped")))).first()
+    assert tuple(row) == ("σασ", "i", True, False, True)

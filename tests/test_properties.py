@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import shutil
 import tempfile
 
@@ -237,20 +238,34 @@ def test_empty_store_report_fails(spark):
         store_load_report(spark, empty_dir)
 
 
-def test_trigram_index_equals_full_scan(spark, sf001):
-    from reelhouse.operators.requests import effective_limit
-    from reelhouse.operators.title_search import title_search
-    req = read_table(spark, sf001, "rec_requests").where("kind = 'search' AND query IS NOT NULL").select(
-        F.col("request_id").alias("qid"), F.col("query").alias("pattern"), effective_limit(F.col("k")).alias("k")
-    ).where(F.col("k").isNotNull())
-    titles = read_table(spark, sf001, "movie_store").where(F.col("primary_title").isNotNull()).select(
-        "id", "tconst", "primary_title", "start_year", "genres")
-    key = ["qid", "rank"]
-    indexed = title_search(req, titles, ("primary_title", "start_year", "genres"), index_threshold=0,
-                           max_block_items=40)
-    scanned = title_search(req, titles, ("primary_title", "start_year", "genres"), index_threshold=None)
-    assert _rows(indexed, key) == _rows(scanned, key)
-    assert indexed.count() > 0
+def _spelled_out(pattern: str) -> str:
+    """A title pattern as a regular expression of Python."""
+    parts = re.findall(r"\\.|.", pattern, re.DOTALL)
+    return "".join({"%": ".*", "_": "."}.get(p, re.escape(p[-1])) for p in parts)
+
+
+def test_title_index_equals_full_scan(spark, sf001):
+    from reelhouse.operators.title_search import index_titles, title_search
+    titles = read_table(spark, sf001, "movie_store").select("id", "tconst", "primary_title", "start_year", "genres")
+    # Made up for the test: titles with characters that patterns treat specially, other scripts and a missing year.
+    odd = spark.createDataFrame([
+        (-1, "odd1", "ÄÖ 🎬🎥 Σ_\\E%", None, None), (-2, "odd2", "a\nb\\", 1999, []), (-3, "odd3", "", 1999, []), (-3, "odd3", None, 1, [])], titles.schema)
+    titles = titles.unionByName(odd)
+    asked = [r[0] for r in read_table(spark, sf001, "rec_requests").where("kind = 'search' AND query IS NOT NULL").select("query").collect()]
+    asked += ["äö", "🎥", "🎬_", "σ\\_", "\\\\e", "\\%", "a_b", "b\\", "%", "_", "__", "", "e%E", "The", "tHe", "zq%", ".", "[a]", "\\q"]
+    requests = [(i, pattern, 1 + 7 * i % 50) for i, pattern in enumerate(asked)]
+    found = {}
+    for r in title_search(spark.createDataFrame(requests, "qid long, pattern string, k int"), index_titles(titles), ("genres",)).collect():
+        found.setdefault(r["qid"], {})[r["rank"]] = (r["tconst"], r["id"], r["primary_title"], r["start_year"], r["genres"])
+    rows = sorted((r for r in titles.collect() if r["primary_title"] is not None),
+                  key=lambda r: (r["start_year"] is not None, -(r["start_year"] or 0), r["tconst"], r["id"]))
+    lower = lambda text: "".join("i" if c == "İ" else c.lower() if len(c.lower()) == 1 else c for c in text)
+    lowered = [lower(r["primary_title"]) for r in rows]
+    for qid, pattern, k in requests:
+        test = re.compile(_spelled_out(lower(pattern)), re.DOTALL)
+        want = [r for r, text in zip(rows, lowered, strict=True) if test.search(text)][:k]
+        assert found.get(qid, {}) == {
+            i: (r["tconst"], r["id"], r["primary_title"], r["start_year"], r["genres"]) for i, r in enumerate(want, 1)}, pattern
 
 
 def test_incremental_vectors_split_and_restart(spark, sf0001):
