@@ -1,9 +1,10 @@
 """Groups of near-identical embeddings by NN-descent.
 
-Vectors are compared within their label only.  Random hyperplanes deal them
-into small blocks, whose members give each other a first list of neighbours.
-NN-descent then improves the lists: neighbours of neighbours are compared, and
-a better one replaces the worst in a list.  A sample of vectors is compared
+Vectors are compared within their label only, and equal ones count as one from
+the start.  Random hyperplanes deal them into small blocks, whose members give
+each other a first list of neighbours.  NN-descent then improves the lists:
+neighbours of neighbours are compared, and a better one replaces the worst in a
+list, until the lists hardly gain links.  A sample of vectors is compared
 with every row to audit the recall; while it is too low, further blocks are
 added and the descent goes on.
 
@@ -31,6 +32,8 @@ NEIGHBOURS = 8
 # Independent ways to deal the vectors into blocks, per attempt.
 DEALS = 10
 BLOCK = 400
+# The descent goes on while a round adds more than this share of links to the lists.
+LEAST_GAIN = 0.01
 # Vectors in the audit sample, and the share of their links that must be found.
 AUDITED, LEAST_RECALL = 500, 0.995
 # An exact count compares at most this many vectors with as many others at a time.
@@ -191,14 +194,24 @@ def _recall(units: DataFrame, components: DataFrame) -> float:
 
 
 def _count_links(group: pd.DataFrame) -> pd.DataFrame:
-    """Links of each vector within one pair of blocks of a component."""
+    """Links of each vector within one pair of blocks of a component, those to copies included."""
     ids, x = group["vec_id"].to_numpy(), _units(group["unit"])
     mine, other, block = group["mine"].iloc[0], group["other"].iloc[0], group["block"].to_numpy()
     linked = x @ x.T >= LEAST_COSINE
     np.fill_diagonal(linked, False)
     if mine != other:  # pairs inside one block are counted with that block alone
         linked &= block[:, None] != block
-    return pd.DataFrame({"vec_id": ids, "n_links": linked.sum(axis=1)})
+    return pd.DataFrame({"vec_id": ids, "n_links": (linked.astype(float) @ group["copies"].to_numpy(float)).astype(np.int64)})
+
+
+def _descend_fully(edges: DataFrame, units: DataFrame) -> DataFrame:
+    """Rounds of descent until the neighbour lists hardly gain links."""
+    linked = edges.where(F.col("cosine") >= LEAST_COSINE).count()
+    while True:
+        edges = materialize(_descend(edges, units), "neighbours")
+        before, linked = linked, edges.where(F.col("cosine") >= LEAST_COSINE).count()
+        if linked <= (1 + LEAST_GAIN) * before:
+            return edges
 
 
 def near_vector_components(vectors: DataFrame) -> DataFrame:
@@ -211,13 +224,16 @@ def near_vector_components(vectors: DataFrame) -> DataFrame:
     with nothing.  Returns ``vec_id, n_links, component_id`` for every row.
     """
     ship_library(vectors.sparkSession)
-    units = materialize(unit_vectors(vectors), "unit_vectors")
+    rows = materialize(unit_vectors(vectors), "unit_vectors")
+    # Equal vectors go by the smallest id among them.
+    units = materialize(rows.groupBy("label", "unit").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "different_vectors")
     single = units.withColumn("part", F.col("vec_id"))
     edges, components, seed = None, None, 0
     while True:
         dealt = _dealt(single, seed)
         edges = materialize(_best(dealt if edges is None else edges.unionByName(dealt)), "neighbours")
-        better = materialize(_descend(edges, single), "neighbours")
+        better = _descend_fully(edges, single)
         links = better.unionByName(edges).where(F.col("cosine") >= LEAST_COSINE).select("a", "b")
         if components is not None:  # what earlier attempts have joined
             links = links.unionByName(components.select(F.col("id").alias("a"), F.col("component").alias("b")))
@@ -230,14 +246,18 @@ def near_vector_components(vectors: DataFrame) -> DataFrame:
     placed = units.join(components.withColumnRenamed("id", "vec_id"), "vec_id").join(counts, "component").withColumn(
         "block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).withColumn(
         "with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    links = placed.select("vec_id", "unit", "component", "block", F.least("block", "with").alias("mine"),
+    links = placed.select("vec_id", "unit", "copies", "component", "block", F.least("block", "with").alias("mine"),
                           F.greatest("block", "with").alias("other")).groupBy(
         "component", "mine", "other").applyInPandas(_count_links, "vec_id long, n_links long").groupBy("vec_id").agg(
         F.sum("n_links").alias("n_links"))
-    return vectors.select(F.col("vec_id").cast("long").alias("vec_id")).join(links, "vec_id", "left").join(
-        components.withColumnRenamed("id", "vec_id"), "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
+    found = units.join(links, "vec_id", "left").join(components.withColumnRenamed("id", "vec_id"), "vec_id", "left").select(
+        "label", "unit", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"))
+    of_rows = rows.join(found, ["label", "unit"]).groupBy("vec_id").agg(
+        F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
+    return vectors.select(F.col("vec_id").cast("long").alias("vec_id")).join(of_rows, "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"))
 
 
 def group_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

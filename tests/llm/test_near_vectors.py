@@ -39,3 +39,11 @@ def test_a_large_group_does_not_hide_lost_pairs(spark):
     components = spark.createDataFrame([(i, 0) for i in range(100)], "id long, component long")
     assert _recall(units, components) == 100 / 110 < LEAST_RECALL
     assert _recall(units.where("vec_id < 100"), components) == 1 == _recall(units.limit(0), components)
+
+
+def test_many_copies_are_counted_without_comparing_them(spark):
+    copies = spark.range(100_000).selectExpr("id as vec_id", "array(1D, 0D, 0D, 0D) as embedding", "0 as label")
+    others = [(100_000, [2.0, 0.1, 0.0, 0.0], 0), (100_001, [0.0, 1.0, 0.0, 0.0], 0), (100_002, [1.0, 0.0, 0.0, 0.0], 1)]
+    found = near_vector_components(copies.unionByName(spark.createDataFrame(others, copies.schema)))
+    counts = sorted(map(tuple, found.groupBy("n_links", "component_id").count().collect()))
+    assert counts == [(0, 100_001, 1), (0, 100_002, 1), (100_000, 0, 100_001)]
