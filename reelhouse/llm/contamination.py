@@ -41,8 +41,6 @@ LEAST_COMMON, LEAST_ANSWER = 0.6, 0.5
 # Benchmark items searched for in one go; more are taken in further blocks.
 BLOCK_ITEMS = 10_000
 
-# Documents, about, that the latent space is fitted on; it is then used for all of them.
-FIT_DOCUMENTS = 5_000
 # Passages of a text that are compared at once, and characters that are split into words at once.
 SECTION, PIECE = 1024, 1_000_000
 
@@ -312,9 +310,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         block.weight = np.log((found[-1] + 2) / (found + 1))
         block.weight[-1] = np.median(block.weight[:-1])
         words = read.where("words is not null").select("row", "words")
-        share = min(1.0, FIT_DOCUMENTS / max(1, words.count()))
-        block.latent = _latent_words(
-            words.select("words").where(F.pmod(F.xxhash64("words"), F.lit(1 << 20)) < share * (1 << 20)), block)
+        block.latent = _latent_words(words.select("words"), block)
         leaks = leaks.unionByName(words.mapInPandas(_search(block), schema))
     return leaks.select("row.doc_id", "item_id", "cosine", "common", "answer", "word")
 

@@ -1,7 +1,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from reelhouse.llm import contamination
 from reelhouse.llm.contamination import Benchmark, _search, common_length, find_leaks, without_leaks
 
 
@@ -32,3 +34,12 @@ def test_finds_a_short_item_whose_words_have_no_latent_place():
     text = " ".join(["often"] * 43 + item + ["often"] * 50)
     found = pd.concat(_search(benchmark)([pd.DataFrame({"row": [7], "words": [benchmark.numbers(text).tobytes()]})]))
     assert found[["item_id", "cosine"]].values.tolist() == [[1, pytest.approx(1)], [2, pytest.approx(1)]]
+
+
+def test_latent_space_is_fitted_on_every_document_that_may_hold_an_item(spark, words, monkeypatch):
+    item, fitted = words(30, 1), []
+    fit = contamination._latent_words
+    monkeypatch.setattr(contamination, "_latent_words", lambda texts, block: fitted.append(texts.count()) or fit(texts, block))
+    documents = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit(item + " "), "id").alias("text"))
+    found = find_leaks(documents, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert fitted == [6000] and found.count() == 6000
