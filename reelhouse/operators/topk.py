@@ -53,8 +53,12 @@ def _no_candidates() -> pd.DataFrame:
     return ARROW_CANDIDATES.empty_table().to_pandas()
 
 
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64)
+
+
 def _lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
+    return np.sqrt(_squares(vectors))
 
 
 def _units(vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -77,8 +81,9 @@ def best_pairs(queries: np.ndarray, limits: np.ndarray, hidden: np.ndarray, item
     No vector may have length 0.
     """
     used = queries.any(axis=0)  # places where all queries are zero add nothing to a product
-    item_lengths, query_lengths = _lengths(items), _lengths(queries)
-    item_units = _units(items, item_lengths)[:, used]
+    item_squares, query_squares = _squares(items), _squares(queries)
+    query_lengths = np.sqrt(query_squares)
+    item_units = _units(items, np.sqrt(item_squares))[:, used]
     queries, items = queries[:, used], items[:, used]
     slack = (queries.shape[1] + 8) * 2.0 ** -23  # twice the rounding error of a product in single precision
     found = []
@@ -99,7 +104,8 @@ def best_pairs(queries: np.ndarray, limits: np.ndarray, hidden: np.ndarray, item
             for part in range(0, len(likely), PAIR_CHUNK):
                 q, i = np.divmod(likely[part:part + PAIR_CHUNK], near.shape[1])
                 q, i = able[q], i + start
-                exact = np.einsum("ij,ij->i", chunk[q], items[i], dtype=np.float64) / lengths[q] / item_lengths[i]
+                product = np.einsum("ij,ij->i", chunk[q], items[i], dtype=np.float64)
+                exact = product / np.sqrt(query_squares[begin + q] * item_squares[i])  # exactly 1 for equal vectors
                 query, item, score = np.append(query, q), np.append(item, i), np.append(score, exact)
                 if len(query) > 2 * k * len(chunk):
                     best = _first_of_each(query, item, score, most)

@@ -31,3 +31,9 @@ def test_equal_vectors_do_not_multiply_candidates(spark):
     assert topk._grid_candidates(queries, items, 20, 500).count() == 20 * 3
     found = topk.blocked_cosine_topk(queries, items.drop("item"), single_cell=True, broadcast_limit=0)
     assert [r.tconst for r in found.where("qid = 1").orderBy("rank").collect()] == ["tt000", "tt002", "tt003"]
+
+
+def test_a_vector_has_cosine_one_with_itself():
+    vectors = np.random.default_rng(5).normal(size=(200, 73)).astype(np.float32)
+    query, item, score = topk.best_pairs(vectors, np.ones(200, np.int64), np.zeros((200, 2), np.int64), vectors)
+    assert (query == item).all() and (score == 1).all()
