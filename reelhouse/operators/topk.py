@@ -224,7 +224,7 @@ def _broadcast_candidates(queries: DataFrame, items: DataFrame) -> DataFrame:
     """Each query's best items per part of the item table."""
     spark = queries.sparkSession
     rows = queries.select(*QUERY_COLUMNS).toArrow().combine_chunks().to_batches()
-    if not rows:
+    if not rows or not rows[0].num_rows:
         return spark.createDataFrame([], CANDIDATES)
     asked = spark.sparkContext.broadcast(_read(rows[0], *QUERY_COLUMNS))
 

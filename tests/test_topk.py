@@ -37,3 +37,10 @@ def test_a_vector_has_cosine_one_with_itself():
     vectors = np.random.default_rng(5).normal(size=(200, 73)).astype(np.float32)
     query, item, score = topk.best_pairs(vectors, np.ones(200, np.int64), np.zeros((200, 2), np.int64), vectors)
     assert (query == item).all() and (score == 1).all()
+
+
+def test_no_queries_find_nothing(spark):
+    items = spark.range(3).selectExpr("id", "'tt' AS tconst", "0 AS cell", "array(1f, 2f) AS vec")
+    none = items.where("id > 5").selectExpr("id AS qid", "cell", "vec AS qvec", "3 AS k", "tconst AS exclude")
+    for limit in (0, 1000):
+        assert topk.blocked_cosine_topk(none, items, single_cell=True, broadcast_limit=limit).count() == 0
