@@ -44,3 +44,16 @@ def test_no_queries_find_nothing(spark):
     none = items.where("id > 5").selectExpr("id AS qid", "cell", "vec AS qvec", "3 AS k", "tconst AS exclude")
     for limit in (0, 1000):
         assert topk.blocked_cosine_topk(none, items, single_cell=True, broadcast_limit=limit).count() == 0
+
+
+def test_exact_search_hands_on_no_more_than_the_best(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, f"tt{i:05d}", 0, i, v.tolist()) for i, v in enumerate(rng.normal(size=(4000, 6)))]
+    items = spark.createDataFrame(rows, "id long, tconst string, cell int, item long, vec array<double>").repartition(5)
+    queries = items.where("id % 10 = 0").selectExpr("id AS qid", "cell", "vec AS qvec", "1 + CAST(id % 7 AS int) AS k", "tconst AS exclude")
+    wanted = queries.agg(F.sum("k")).first()[0]
+    assert topk._streamed_candidates(queries, items, 400, None, None).count() == wanted  # however many tasks and blocks there are
+    found = {limit: sorted(map(tuple, topk.blocked_cosine_topk(
+        queries, items.drop("item"), single_cell=True, broadcast_limit=1000 * (limit is None), max_block_items=limit).collect()))
+        for limit in (None, 1500, 10_000)}
+    assert found[None] == found[1500] == found[10_000] and len(found[None]) == wanted
