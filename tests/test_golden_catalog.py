@@ -9,6 +9,7 @@ from reelhouse.operators import catalog as cat
 from reelhouse.operators.title_search import index_titles, like_to_regex, simple_lower, title_search
 from reelhouse.operators.topk import blocked_cosine_topk
 from reelhouse.plans.store_stats import genre_counts
+from reelhouse.sources import workspace
 
 N = "\\N"
 
@@ -120,3 +121,18 @@ def test_pattern_helpers(spark):
         F.rlike(F.lit("adxyz"), like_to_regex(F.col("mixed"))), F.rlike(F.lit("ab"), like_to_regex(F.col("escaped"))),
         F.rlike(F.lit("a%b"), like_to_regex(F.col("escaped")))).first()
     assert tuple(row) == ("σασ", "i", True, False, True)
+
+
+def test_title_search_reads_later_bands_only_for_open_patterns(spark, monkeypatch):
+    rows = [(i, f"tt{i:04d}", f"Film {i}" + " rare" * (i % 97 == 0), None if i % 50 == 0 else 1900 + i % 90) for i in range(900)]
+    titles = spark.createDataFrame(rows, "id long, tconst string, primary_title string, start_year long")
+    asked = spark.createDataFrame([(1, "film", 50), (2, "RARE", 50), (3, "%", 7), (4, "f_lm 8%", 20), (5, "none", 3), (6, "film", 2)],
+                                  "qid long, pattern string, k int")
+    whole = sorted(map(tuple, title_search(asked, index_titles(titles)).collect()))
+    monkeypatch.setattr("reelhouse.operators.title_search.FIRST_BAND", 60, raising=False)
+    index, read = index_titles(titles), []
+    write = workspace.materialize
+    monkeypatch.setattr(workspace, "materialize", lambda df, job: read.append((job, out := write(df, job))) or out)
+    assert sorted(map(tuple, title_search(asked, index).collect())) == whole
+    bands = [{r["pattern"] for r in out.collect()} for job, out in read if job == "matching_titles"]
+    assert len(bands) == 3 and "%" in bands[0] and not any("%" in later for later in bands[1:]) and "rare" in bands[2]
