@@ -1,6 +1,7 @@
 from collections import Counter
 
 from reelhouse.llm import repeated_text
+from reelhouse.llm.repeated_text import as_text
 
 
 def _expected(rows, size):
@@ -43,3 +44,11 @@ def test_empty_table_and_missing_ids(texts, words):
     assert _left(texts([]), 200) == []
     rows = [(None, words(60, 1)), (1, words(60, 1))]
     assert [len(k) for _, k in ((r.doc_id, r.kept) for r in repeated_text.without_repeats(texts(rows)).collect())] == [0, 0]
+
+
+def test_characters_cut_in_half_are_left_out(spark):
+    text = "aé€😀\n\x00ÿ".encode()  # made up: characters of one to four bytes, cut at every place
+    kept = [text[:i] + text[j:] for i in range(len(text) + 1) for j in range(i, len(text) + 1)] + [b"\xed\xa0\x80x\xc0\xafy\xf5"]
+    found = spark.createDataFrame([(bytearray(k),) for k in kept], "kept binary").select("kept", as_text("kept").alias("text"))
+    assert "Python" not in found._jdf.queryExecution().toString()
+    assert all(r["text"] == bytes(r["kept"]).decode("utf-8", "ignore") for r in found.collect())
